@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import dimensions as dims
 from marketlake.operators import marts, merge, models
-from marketlake.sources.tables import materialize, read_feed
+from marketlake.sources.tables import materialize, read_feed, write_version
 
 DEFAULT_RUN_DATE = "2025-12-31"
 
@@ -55,34 +55,63 @@ class Warehouse:
     requested output does not need.
     """
 
-    def __init__(self, spark: SparkSession, feeds: Feeds, run_date: dt.date | str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        feeds: Feeds,
+        run_date: dt.date | str | None = None,
+        previous: dims.Dimensions | None = None,
+        store: str | None = None,
+    ):
+        """``previous`` holds the dimensions of an earlier refresh, whose keys keep
+        their ids. With ``store``, each dimension is written there as the version
+        for ``run_date`` (``<store>/<table>/run_date=<D>``) instead of a scratch
+        folder, which makes the dimensions of this run the stored master data."""
         self.spark = spark
+        self.run_date = run_date
         self.feeds = feeds.until(run_date)
+        self.previous = previous
+        self.store = store
+
+    def _keep(self, df: DataFrame, table: str) -> DataFrame:
+        if self.store is None:
+            return materialize(df, table)
+        return write_version(df, f"{self.store}/{table}", "run_date", self.run_date)
+
+    def _existing(self, attr: str) -> DataFrame | None:
+        return getattr(self.previous, attr) if self.previous is not None else None
 
     # -- warehouse tables -------------------------------------------------
     @cached_property
     def fama(self) -> DataFrame:
-        return materialize(dims.build_fama(self.feeds.listings), "fama")
+        return self._keep(dims.build_fama(self.feeds.listings, self._existing("fama")), "fama_classification")
 
     @cached_property
     def industry(self) -> DataFrame:
-        return materialize(dims.build_industry(self.feeds.listings), "industry")
+        return self._keep(dims.build_industry(self.feeds.listings, self._existing("industry")), "industry")
 
     @cached_property
     def region(self) -> DataFrame:
-        return materialize(dims.build_region(self.feeds.markets), "region")
+        return self._keep(dims.build_region(self.feeds.markets, self._existing("region")), "region")
 
     @cached_property
     def sic(self) -> DataFrame:
-        return materialize(dims.build_sic(self.feeds.listings, self.fama), "sic")
+        return self._keep(dims.build_sic(self.feeds.listings, self.fama), "sic_classification")
 
     @cached_property
     def exchange(self) -> DataFrame:
-        return materialize(dims.build_exchange(self.feeds.markets, self.region), "exchange")
+        return self._keep(
+            dims.build_exchange(self.feeds.markets, self.region, self._existing("exchange")), "exchange"
+        )
 
     @cached_property
     def company(self) -> DataFrame:
-        return materialize(dims.build_company(self.feeds.listings, self.exchange, self.industry, self.sic), "company")
+        return self._keep(
+            dims.build_company(
+                self.feeds.listings, self.exchange, self.industry, self.sic, self._existing("company")
+            ),
+            "company",
+        )
 
     @property
     def dimensions(self) -> dims.Dimensions:

@@ -10,7 +10,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake import schemas
 
@@ -78,3 +80,42 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+# -- dated versions of a table ------------------------------------------------
+# A stored table is a folder of versions ``<root>/<version_col>=<value>/``. A run
+# writes its own version and never rewrites the folder it reads earlier versions
+# from; Spark commits each version's files at job end, so readers see whole
+# versions only. A rerun replaces its own version and nothing else.
+
+
+def version_path(root: str, version_col: str, value) -> str:
+    return f"{root.rstrip('/')}/{version_col}={value}"
+
+
+def previous_version(spark: SparkSession, root: str, version_col: str, before=None) -> str | None:
+    """The greatest stored version value below ``before`` (any, when None), or None
+    when the table has no such version or does not exist yet. Only the version
+    column is read."""
+    try:
+        versions = spark.read.parquet(root).select(version_col)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    if before is not None:
+        versions = versions.where(F.col(version_col) < F.lit(before).cast(versions.schema[0].dataType))
+    top = versions.agg(F.max(version_col)).first()[0]
+    return None if top is None else str(top)
+
+
+def read_version(spark: SparkSession, root: str, version_col: str, value) -> DataFrame:
+    return spark.read.parquet(version_path(root, version_col, value))
+
+
+def write_version(df: DataFrame, root: str, version_col: str, value) -> DataFrame:
+    """Write ``df`` as version ``value`` of the table at ``root`` (replacing only an
+    earlier write of the same version) and return it read back."""
+    path = version_path(root, version_col, value)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
