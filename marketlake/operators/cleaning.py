@@ -94,3 +94,21 @@ def union_batches(news: DataFrame, block_rows: int = 1 << 16) -> DataFrame:
         out_col="pos",
     )
     return numbered.select("load_date", "pos", "batch", "seq", "title", "url")
+
+
+# Bars of trading day D - 1 (here D = 2025-06-03) by integer day arithmetic on the
+# epoch milliseconds, in plain SQL over bar_feed (a test of previous_day_slice).
+PREVIOUS_DAY_BARS_SQL = """
+SELECT load_date, seq, "T", v, vw, o, c, h, l, t_time, n
+FROM bar_feed
+WHERE CAST(floor(t_time / 86400000) AS BIGINT) = (DATE '2025-06-02' - DATE '1970-01-01')
+"""
+
+# Each day's news batches concatenated in (batch, seq) order, in plain SQL over
+# news_feed (a test of union_batches).
+UNION_BATCHES_SQL = """
+SELECT load_date,
+       row_number() OVER (PARTITION BY load_date ORDER BY batch, seq) AS pos,
+       batch, seq, title, url
+FROM news_feed
+"""

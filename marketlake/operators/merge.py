@@ -118,9 +118,7 @@ def backfill_bars(bars: DataFrame) -> DataFrame:
         first_col="load_date",
         first_alias="_first",
     )
-    return merged.select(
-        "T", "v", "vw", "o", "c", "h", "l", "t_time", "n", midnight(F.col("_first")).alias("inserted_at")
-    )
+    return merged.withColumn("inserted_at", midnight(F.col("_first"))).select(*schemas.PRICE_COLUMNS)
 
 
 def merge_news_first_seen(news: DataFrame) -> DataFrame:
@@ -182,3 +180,45 @@ def merge_into(
         F.least(F.col("_tf"), F.col("_uf")).alias(first_col),
         winner.getField("o").alias(order_col),
     )
+
+
+# The price table a backfill gives, stated in plain SQL over bar_feed (a test of
+# backfill_bars): per (T, t_time) the last row in (load_date, seq) order, NaN as
+# NULL, first load date as inserted_at.
+PRICE_TABLE_SQL = """
+WITH ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY "T", t_time ORDER BY load_date DESC, seq DESC) AS rn,
+         min(load_date) OVER (PARTITION BY "T", t_time) AS first_load
+  FROM bar_feed
+)
+SELECT "T", t_time,
+       CASE WHEN isnan(v) THEN NULL ELSE v END AS v,
+       CASE WHEN isnan(vw) THEN NULL ELSE vw END AS vw,
+       CASE WHEN isnan(o) THEN NULL ELSE o END AS o,
+       CASE WHEN isnan(c) THEN NULL ELSE c END AS c,
+       CASE WHEN isnan(h) THEN NULL ELSE h END AS h,
+       CASE WHEN isnan(l) THEN NULL ELSE l END AS l,
+       n,
+       CAST(first_load AS TIMESTAMP) AS inserted_at
+FROM ranked
+WHERE rn = 1
+"""
+
+# The news table the merge by title gives, in plain SQL over news_feed (a test of
+# merge_news_first_seen).
+NEWS_TABLE_SQL = """
+WITH ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY title ORDER BY load_date DESC, batch DESC, seq DESC) AS rn,
+         min(load_date) OVER (PARTITION BY title) AS first_load
+  FROM news_feed
+  WHERE title IS NOT NULL
+)
+SELECT title, url, time_published, authors, summary, banner_image, source,
+       category_within_source, source_domain, topics, overall_sentiment_score,
+       overall_sentiment_label, ticker_sentiment,
+       CAST(first_load AS TIMESTAMP) AS inserted_at
+FROM ranked
+WHERE rn = 1
+"""

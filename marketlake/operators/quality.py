@@ -126,3 +126,22 @@ def quarantine_bars(bar_rows: DataFrame) -> DataFrame:
 def quarantine_bad_rows(bar_rows: DataFrame, news_rows: DataFrame) -> DataFrame:
     """One row per (feed row, reason); copies of a row are reported once."""
     return quarantine_news(news_rows).unionByName(quarantine_bars(bar_rows)).distinct()
+
+
+# Quarantined feed rows in plain SQL over bar_feed and news_feed (a test of
+# quarantine_bad_rows).
+QUARANTINE_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'news_feed' AS table_name, load_date, batch, seq, 'null_title' AS reason,
+         CAST(NULL AS VARCHAR) AS value
+  FROM news_feed WHERE title IS NULL
+  UNION ALL
+  SELECT 'news_feed', load_date, batch, seq, 'bad_time', time_published
+  FROM news_feed
+  WHERE NOT coalesce(regexp_full_match(time_published, '[0-9]{8}T[0-9]{6}'), false)
+     OR try_strptime(time_published, '%Y%m%dT%H%M%S') IS NULL
+  UNION ALL
+  SELECT 'bar_feed', load_date, CAST(NULL AS INTEGER), seq, 'null_key', CAST(NULL AS VARCHAR)
+  FROM bar_feed WHERE "T" IS NULL OR t_time IS NULL
+)
+"""

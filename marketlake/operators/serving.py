@@ -13,22 +13,26 @@ from pyspark.sql import functions as F
 from marketlake.functions.times import parse_published
 from marketlake.operators.positions import positions
 
-LATEST_ROWS_ORDER = [
-    F.col("date_key").desc(),
-    F.col("ticker").asc(),
-    F.col("company_name").asc_nulls_last(),
-    F.col("ex_dividend_date").desc(),
-    F.col("exchange_id").asc(),
-    F.col("industry_id").asc(),
-]
+def _latest_rows_order() -> list:
+    """Newest date first, then ticker, company and the remaining mart columns, so
+    that no two distinct rows tie."""
+    return [
+        F.col("date_key").desc(),
+        F.col("ticker").asc(),
+        F.col("company_name").asc_nulls_last(),
+        F.col("ex_dividend_date").desc(),
+        F.col("exchange_id").asc(),
+        F.col("industry_id").asc(),
+    ]
 
 
 def latest_rows(dsp: DataFrame, n: int = 10) -> DataFrame:
     """Newest ``n`` rows of the daily performance mart in a fully determined order,
     numbered 1..n."""
-    top = dsp.orderBy(*LATEST_ROWS_ORDER).limit(n)
+    order = _latest_rows_order()
+    top = dsp.orderBy(*order).limit(n)
     return top.select(
-        F.row_number().over(Window.orderBy(*LATEST_ROWS_ORDER)).cast("int").alias("rank"),
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "date_key",
         "ticker",
         "company_name",

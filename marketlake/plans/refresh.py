@@ -171,7 +171,7 @@ def _merge_fact(
         target = read_version(spark, path, "run_date", before).withColumn("_order", F.lit(0))
         delta = reduce(upto.where(F.col("load_date") > F.lit(before).cast("date"))).withColumn("_order", F.lit(1))
         merged = merge.merge_into(target, delta, key_cols, value_cols, "inserted_at", "_order").drop("_order")
-    ordered = schemas.OHLC.fieldNames() if table == "ohlc" else schemas.NEWS.fieldNames()
+    ordered = schemas.PRICE_COLUMNS if table == "ohlc" else schemas.NEWS.fieldNames()
     return write_version(merged.select(*ordered), path, "run_date", run_date)
 
 

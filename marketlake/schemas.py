@@ -142,6 +142,8 @@ FEED_PAYLOADS = T.StructType(
 
 # Warehouse price table: the bar feed's columns plus the first-seen time.
 OHLC = T.StructType(BAR_FIELDS.fields + [T.StructField("inserted_at", T.TimestampNTZType())])
+# The price table as merges return it: its key (T, t_time) first.
+PRICE_COLUMNS = ["T", "t_time", "v", "vw", "o", "c", "h", "l", "n", "inserted_at"]
 
 # Warehouse news table: the article columns plus the first-seen time.
 NEWS = T.StructType(ARTICLE_FIELDS.fields + [T.StructField("inserted_at", T.TimestampNTZType())])

@@ -154,3 +154,23 @@ def align_by_name(df: DataFrame, target: T.StructType) -> DataFrame:
         value = F.col(f"`{source}`") if source is not None else F.lit(None)
         cols.append(value.cast(field.dataType).alias(field.name))
     return df.select(*cols)
+
+
+# Rows of every published partition, in plain SQL over the feeds (a test of the
+# publishing job: a republish leaves every count as the feed's).
+PARTITION_COUNTS_SQL = """
+SELECT 'ohlc' AS table_name, load_date, count(*) AS rows FROM bar_feed GROUP BY load_date
+UNION ALL
+SELECT 'news', load_date, count(*) FROM news_feed GROUP BY load_date
+"""
+
+# One day's bars (2025-06-03) in the price table's shape, in plain SQL over
+# bar_feed (a test of align_by_name).
+BARS_BY_NAME_SQL = """
+SELECT "T", v, vw, o, c, h, l, t_time, n, CAST(NULL AS TIMESTAMP) AS inserted_at
+FROM bar_feed
+WHERE load_date = DATE '2025-06-03'
+"""
+
+# Listing records read back from JSON Lines equal the table itself.
+LISTINGS_SQL = "SELECT * FROM listing_feed"

@@ -128,3 +128,17 @@ def latest_snapshot(payloads: DataFrame, feed: str = "bars", run_date: dt.date |
     return latest_per_key(day, ["file_name"], ["modified_at"], ["load_date", "modified_at", "body"]).select(
         "load_date", "file_name", "modified_at", "body"
     )
+
+
+# The bars files a run on 2025-12-31 reads, in plain SQL over feed_payloads (a
+# test of latest_snapshot).
+LATEST_BARS_FILES_SQL = """
+WITH eligible AS (
+  SELECT * FROM feed_payloads WHERE feed = 'bars' AND load_date <= DATE '2025-12-31'
+), newest_day AS (
+  SELECT * FROM eligible WHERE load_date = (SELECT max(load_date) FROM eligible)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY modified_at DESC) AS rn FROM newest_day
+)
+SELECT load_date, file_name, modified_at, body FROM ranked WHERE rn = 1
+"""

@@ -119,7 +119,9 @@ def ingest_bars(spark: SparkSession, source: str, root: str, files_per_trigger:
 
     run_file_stream(spark, source, schemas.BAR_FEED, f"{root}/checkpoint", handle, files_per_trigger)
     table = latest_state(spark, state)
-    return table.select(*schemas.OHLC.fieldNames()) if table is not None else _empty(spark, schemas.OHLC)
+    if table is None:
+        return _empty(spark, schemas.OHLC).select(*schemas.PRICE_COLUMNS)
+    return table.select(*schemas.PRICE_COLUMNS)
 
 
 def ingest_news(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1) -> DataFrame:
