@@ -52,9 +52,8 @@ def build_fama(listings: DataFrame, existing: DataFrame | None = None) -> DataFr
     )
 
 
-def build_industry(listings: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """One row per industry name with its surviving sector: industry_id,
-    industry_name, sector_name, first_seen."""
+def industry_pairs(listings: DataFrame) -> DataFrame:
+    """Cleaned (industry, sector) pairs of every listing record with its position."""
     pairs = nullify_blanks(
         listings.select(
             "load_date",
@@ -64,15 +63,20 @@ def build_industry(listings: DataFrame, existing: DataFrame | None = None) -> Da
             F.col("sector").alias("sector_name"),
         )
     ).where(F.col("industry_name").isNotNull())
+    return pairs
+
+
+def build_industry(listings: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """One row per industry name with its surviving sector: industry_id,
+    industry_name, sector_name, first_seen."""
+    pairs = industry_pairs(listings)
     latest = upsert_by_date(pairs, ["industry_name"], ["sector_name"])
     ided = assign_identity(latest, ["industry_name"], "first_seen", "industry_id", existing=existing)
     return ided.select("industry_id", "industry_name", "sector_name", "first_seen")
 
 
-def build_region(markets: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """One row per region (exact text) with its surviving market and local trading
-    hours as microseconds after midnight: region_id, region_name, market_type,
-    local_open, local_close, first_seen."""
+def region_tuples(markets: DataFrame) -> DataFrame:
+    """Cleaned (region, market, hours) tuples of every market record with its position."""
     tuples = nullify_blanks(
         markets.select(
             "load_date",
@@ -83,6 +87,14 @@ def build_region(markets: DataFrame, existing: DataFrame | None = None) -> DataF
             "local_close",
         )
     ).where(F.col("region_name").isNotNull())
+    return tuples
+
+
+def build_region(markets: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """One row per region (exact text) with its surviving market and local trading
+    hours as microseconds after midnight: region_id, region_name, market_type,
+    local_open, local_close, first_seen."""
+    tuples = region_tuples(markets)
     latest = upsert_by_date(
         tuples,
         ["region_name"],
@@ -100,9 +112,9 @@ def build_region(markets: DataFrame, existing: DataFrame | None = None) -> DataF
     )
 
 
-def build_sic(listings: DataFrame, fama: DataFrame) -> DataFrame:
-    """One row per SIC code linked to its Fama industry: sic_code, fama_id,
-    sic_industry, sic_sector, first_seen."""
+def sic_tuples(listings: DataFrame, fama: DataFrame) -> DataFrame:
+    """Distinct SIC tuples of each load date with the position of their first copy,
+    linked to their Fama id."""
     tuples = nullify_blanks(
         listings.select(
             "load_date",
@@ -118,6 +130,8 @@ def build_sic(listings: DataFrame, fama: DataFrame) -> DataFrame:
         tuples.groupBy("load_date", "sic_code", "sic_industry", "sic_sector", "fama_industry")
         .agg(F.min(F.struct("batch", "seq")).alias("_first"))
         .where(F.col("fama_industry").isNotNull() & F.col("sic_code").isNotNull())
+        # The slash rewrite comes after deduplication, so two tuples it makes
+        # equal keep their own positions: the later one still wins.
         .withColumn(
             "sic_industry",
             F.when(F.col("sic_industry") == F.lit(ESCAPED_SLASH), F.lit(SLASH_REPLACEMENT)).otherwise(
@@ -126,8 +140,13 @@ def build_sic(listings: DataFrame, fama: DataFrame) -> DataFrame:
         )
         .join(fama.select("fama_industry", "fama_id"), on="fama_industry", how="inner")
     )
-    # The slash rewrite comes after deduplication, so two tuples it makes equal
-    # keep their own positions: the later one still wins.
+    return deduped
+
+
+def build_sic(listings: DataFrame, fama: DataFrame) -> DataFrame:
+    """One row per SIC code linked to its Fama industry: sic_code, fama_id,
+    sic_industry, sic_sector, first_seen."""
+    deduped = sic_tuples(listings, fama)
     latest = latest_per_key(
         deduped,
         ["sic_code"],
@@ -139,14 +158,9 @@ def build_sic(listings: DataFrame, fama: DataFrame) -> DataFrame:
     return latest.select("sic_code", "fama_id", "sic_industry", "sic_sector", "first_seen")
 
 
-def build_exchange(markets: DataFrame, region: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """One row per exchange code: exchange_id, exchange_name, region_id, first_seen.
-
-    Each market's exchange list is split on exactly ', ' without other cleaning,
-    and every part is linked to its record's region as the region dimension stood
-    on that load date. The last part in (load_date, seq, list position) order sets
-    the region.
-    """
+def exchange_parts(markets: DataFrame, region: DataFrame) -> DataFrame:
+    """Every part of every market's exchange list, linked to its record's region as
+    the region dimension stood on the record's load date."""
     parts = markets.select(
         "load_date",
         "seq",
@@ -158,6 +172,18 @@ def build_exchange(markets: DataFrame, region: DataFrame, existing: DataFrame |
         on="region",
         how="inner",
     ).where(F.col("load_date") >= F.col("_rf"))
+    return linked
+
+
+def build_exchange(markets: DataFrame, region: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """One row per exchange code: exchange_id, exchange_name, region_id, first_seen.
+
+    Each market's exchange list is split on exactly ', ' without other cleaning,
+    and every part is linked to its record's region as the region dimension stood
+    on that load date. The last part in (load_date, seq, list position) order sets
+    the region.
+    """
+    linked = exchange_parts(markets, region)
     keyed = linked.groupBy("exchange_name").agg(
         F.max_by(F.col("region_id"), F.struct("load_date", "seq", "part_pos")).alias("region_id"),
         F.min("load_date").alias("first_seen"),
@@ -179,22 +205,9 @@ COMPANY_VALUE_COLUMNS = [
 ]
 
 
-def build_company(
-    listings: DataFrame,
-    exchange: DataFrame,
-    industry: DataFrame,
-    sic: DataFrame,
-    existing: DataFrame | None = None,
-) -> DataFrame:
-    """One row per (ticker, cik): company_id, company_name, ticker, cik, cusip,
-    exchange_id, isdelisted, industry_id, location, currency, category, sic_code,
-    first_seen.
-
-    A record counts only if its raw exchange, industry and SIC text each name a key
-    that existed in that dimension on the record's load date. Matching records are
-    then cleaned (blanks to NULL, repeated rows keep their first copy, NULL keys set
-    aside) and upserted by (ticker, cik).
-    """
+def company_rows(listings: DataFrame, exchange: DataFrame, industry: DataFrame, sic: DataFrame) -> DataFrame:
+    """Cleaned listing records that match a known exchange, industry and SIC code
+    as of their load date, with their position; NULL keys set aside."""
     ex = exchange.select(
         F.col("exchange_name").alias("exchange"), "exchange_id", F.col("first_seen").alias("_ef")
     )
@@ -227,6 +240,26 @@ def build_company(
             F.col("sic").alias("sic_code"),
         )
     ).where(F.col("ticker").isNotNull() & F.col("cik").isNotNull())
+    return rows
+
+
+def build_company(
+    listings: DataFrame,
+    exchange: DataFrame,
+    industry: DataFrame,
+    sic: DataFrame,
+    existing: DataFrame | None = None,
+) -> DataFrame:
+    """One row per (ticker, cik): company_id, company_name, ticker, cik, cusip,
+    exchange_id, isdelisted, industry_id, location, currency, category, sic_code,
+    first_seen.
+
+    A record counts only if its raw exchange, industry and SIC text each name a key
+    that existed in that dimension on the record's load date. Matching records are
+    then cleaned (blanks to NULL, repeated rows keep their first copy, NULL keys set
+    aside) and upserted by (ticker, cik).
+    """
+    rows = company_rows(listings, exchange, industry, sic)
     latest = upsert_by_date(rows, ["ticker", "cik"], COMPANY_VALUE_COLUMNS)
     ided = assign_identity(latest, ["ticker", "cik"], "first_seen", "company_id", existing=existing)
     return ided.select(

@@ -21,6 +21,7 @@ from marketlake import schemas
 from marketlake.functions.times import midnight
 from marketlake.operators import dimensions as dims
 from marketlake.operators import marts, merge, models
+from marketlake.operators import snapshots as snapshot_ops
 from marketlake.plans.jobs import DIMENSION_COLUMNS
 from marketlake.plans.warehouse import DEFAULT_RUN_DATE, Feeds, Warehouse, load_feeds
 from marketlake.sources import files, payloads
@@ -116,24 +117,23 @@ def master_data_refresh(
 def snapshot_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """A dated full export of the six dimensions for every market-feed load date.
 
-    The refresh runs once per export date in date order (each reusing the ids of
-    the one before); every export is a partition ``load_date=<D>`` of its table,
-    written by dynamic overwrite so that exporting a date again replaces only it.
-    Returns (table_name, load_date, rows) read back from the exports.
+    All exports are computed in one plan per table from the keys' daily versions
+    (see :mod:`marketlake.operators.snapshots`); each export date is a partition
+    ``load_date=<D>`` of its table, written by dynamic overwrite so that
+    exporting a date again replaces only that date. Returns (table_name,
+    load_date, rows) read back from the exports.
     """
     root = _root(spark, "snapshots", out)
     feeds = load_feeds(spark, folder)
-    dates = [r[0] for r in feeds.markets.select("load_date").distinct().orderBy("load_date").collect()]
-    store = f"{root}/master"
-    for day in dates:
-        tables = refresh_master_data(spark, feeds, store, day)
-        for table, df in tables.items():
-            export = df.select(*DIMENSION_COLUMNS[table], F.lit(day).cast("date").alias("load_date"))
-            files.write_partitions(export, f"{root}/export/{table}", ["load_date"])
+    dates = feeds.markets.select(F.col("load_date").alias("snapshot_date")).distinct()
+    last = feeds.markets.agg(F.max("load_date")).first()[0]
+    w = Warehouse(spark, feeds, str(last))
+    exports = snapshot_ops.snapshots(w.feeds.listings, w.feeds.markets, w.dimensions, dates)
     counts = []
-    for table in DIMENSION_ATTRS:
-        exported = spark.read.parquet(f"{root}/export/{table}")
-        counts.append(files.partition_counts(exported, table))
+    for table, rows in exports.items():
+        path = f"{root}/{table}"
+        files.write_partitions(rows.withColumnRenamed("snapshot_date", "load_date"), path, ["load_date"])
+        counts.append(files.partition_counts(spark.read.parquet(path), table))
     out_df = counts[0]
     for c in counts[1:]:
         out_df = out_df.unionByName(c)

@@ -113,3 +113,19 @@ def test_streaming_company_sentiment_equals_batch(spark, tiny):
     streamed = streams.streaming_company_sentiment(spark, tiny, files_per_trigger=8)
     batch = jobs.company_sentiment(spark, tiny)
     assert_same_rows(streamed.select(*batch.columns).collect(), batch.collect())
+
+
+def test_dated_exports_equal_a_refresh_on_that_date(spark, tiny, tmp_path):
+    root = str(tmp_path / "snapshots")
+    counts = refresh.snapshot_tables(spark, tiny, out=root).collect()
+    dates = sorted({r.load_date for r in counts})
+    by_table: dict[str, list[int]] = {}
+    for r in sorted(counts, key=lambda r: r.load_date):
+        by_table.setdefault(r.table_name, []).append(r.rows)
+    assert all(a <= b for rows in by_table.values() for a, b in zip(rows, rows[1:]))  # never shrinks
+    feeds = load_feeds(spark, tiny)
+    day = dates[len(dates) // 2]
+    for table, df in refresh.refresh_master_data(spark, feeds, str(tmp_path / "master"), day).items():
+        cols = jobs.DIMENSION_COLUMNS[table]
+        exported = spark.read.parquet(f"{root}/{table}").where(F.col("load_date") == day).select(*cols)
+        assert_same_rows(exported.collect(), df.select(*cols).collect())
