@@ -111,15 +111,31 @@ def article_id() -> Column:
     )
 
 
-def news_versions(news_rows: DataFrame) -> DataFrame:
+# What the article id and the ticker mentions need: the marts built on mentions
+# carry only these, so the news scan never reads summaries, images or topics.
+MENTION_VALUES = [
+    "url",
+    "time_published",
+    "authors",
+    "category_within_source",
+    "source_domain",
+    "overall_sentiment_score",
+    "overall_sentiment_label",
+    "ticker_sentiment",
+]
+
+
+def news_versions(news_rows: DataFrame, values: list[str] | None = None) -> DataFrame:
     """Article versions: per non-NULL title and load date, its last row that day.
 
     After the merge of load date d the warehouse holds, for a title seen on d,
     exactly this row. ``date_key`` is the title's first load date. The window per
     title holds at most one row per load date, so its size is bounded by the
-    number of days, not by the data.
+    number of days, not by the data. ``values`` limits the carried columns (all
+    article columns by default).
     """
-    values = [c for c in schemas.ARTICLE_COLUMNS if c != "title"]
+    if values is None:
+        values = [c for c in schemas.ARTICLE_COLUMNS if c != "title"]
     per_day = (
         news_rows.where(F.col("title").isNotNull())
         .groupBy("title", "load_date")
@@ -147,8 +163,10 @@ DIM_NEWS_COLUMNS = [
 
 
 def dim_news(versions: DataFrame) -> DataFrame:
-    """One row per article id over all versions; the latest version's values win."""
-    keep = [c for c in DIM_NEWS_COLUMNS if c != "article_id"]
+    """One row per article id over all versions; the latest version's values win.
+
+    Columns the versions do not carry (see ``MENTION_VALUES``) are left out."""
+    keep = [c for c in DIM_NEWS_COLUMNS if c != "article_id" and c in versions.columns]
     ided = versions.withColumn("article_id", article_id())
     latest = ided.groupBy("article_id").agg(
         F.max_by(F.struct(*keep), F.col("load_date")).alias("_v")

@@ -160,7 +160,7 @@ def merge_first_seen(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_model(spark: SparkSession, folder: str) -> DataFrame:
     """Article model table after every daily incremental merge by article id."""
-    return incremental_articles(warehouse_from_folder(spark, folder).news_versions)
+    return incremental_articles(warehouse_from_folder(spark, folder).mention_versions)
 
 
 # -- staging models and marts ----------------------------------------------
@@ -242,7 +242,7 @@ def company_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_sentiment_article_weighted(spark: SparkSession, folder: str) -> DataFrame:
     w = warehouse_from_folder(spark, folder)
-    return marts.company_sentiment_article_weighted(marts.article_mentions(w.dim_news), w.dim_company)
+    return marts.company_sentiment_article_weighted(marts.article_mentions(w.mention_news), w.dim_company)
 
 
 def sentiment_price_impact(spark: SparkSession, folder: str) -> DataFrame:

@@ -164,6 +164,16 @@ class Warehouse:
     def dim_news(self) -> DataFrame:
         return models.dim_news(self.news_versions)
 
+    @cached_property
+    def mention_versions(self) -> DataFrame:
+        """Article versions with only the columns the article id and the ticker
+        mentions need; the marts on mentions read no summaries."""
+        return models.news_versions(self.feeds.news, models.MENTION_VALUES)
+
+    @cached_property
+    def mention_news(self) -> DataFrame:
+        return models.dim_news(self.mention_versions)
+
     @cached_property
     def dim_article(self) -> DataFrame:
         return models.dim_article(self.dim_news)
@@ -175,7 +185,7 @@ class Warehouse:
 
     @cached_property
     def fact_news(self) -> DataFrame:
-        return marts.fact_news(self.dim_news)
+        return marts.fact_news(self.mention_news)
 
     @cached_property
     def fact_ticker(self) -> DataFrame:
