@@ -351,3 +351,19 @@ def build_calendar(
         F.date_format(d, "EEEE").alias("day_name"),
         dow.isin(6, 7).alias("is_weekend"),
     )
+
+
+# The calendar dimension from 2025-01-01 to 2035-12-31 in plain SQL (a test of
+# build_calendar): ISO weekday numbers, full English month and day names.
+CALENDAR_SQL = """
+SELECT CAST(d AS DATE) AS date_key,
+       CAST(year(d) AS INTEGER) AS year,
+       CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(month(d) AS INTEGER) AS month,
+       strftime(d, '%B') AS month_name,
+       CAST(day(d) AS INTEGER) AS day_of_month,
+       CAST(isodow(d) AS INTEGER) AS day_of_week,
+       strftime(d, '%A') AS day_name,
+       isodow(d) IN (6, 7) AS is_weekend
+FROM generate_series(DATE '2025-01-01', DATE '2035-12-31', INTERVAL 1 DAY) AS t(d)
+"""

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from conftest import assert_same_rows, table_folders
 
-from marketlake.operators import cleaning, merge, quality
+from marketlake.operators import cleaning, dimensions, merge, quality
 from marketlake.plans import jobs, landing, refresh, streams
 from marketlake.sources import files, payloads
 
@@ -25,6 +25,7 @@ CASES = {
     "load_by_name": (landing.load_by_name, files.BARS_BY_NAME_SQL),
     "jsonl_roundtrip": (landing.jsonl_roundtrip, files.LISTINGS_SQL),
     "latest_snapshot": (landing.latest_snapshot, payloads.LATEST_BARS_FILES_SQL),
+    "build_calendar": (jobs.build_calendar, dimensions.CALENDAR_SQL),
 }
 
 
