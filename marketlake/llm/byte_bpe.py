@@ -14,9 +14,9 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Pieces and transitions remembered by a worker; beyond that it starts anew.
-MEMORY = 300_000
+MEMORY = 800_000
 
 #: A place where a token may still start: the bytes read since, and the tokens that lead
 #: there, of which the first is already emitted (START: none; DONE: makes no difference).
@@ -139,13 +139,14 @@ class Transducer:
 
 
 class _Pieces(dict):
-    """Token ids by piece of text."""
+    """Token ids by piece of text, as little-endian unsigned 32-bit integers."""
 
     def __init__(self, transducer: Transducer) -> None:
         self.transducer = transducer
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        found = self[piece] = self.transducer.encode(piece.encode("utf-8", "surrogateescape"))
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.transducer.encode(piece.encode("utf-8", "surrogateescape"))
+        found = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
 
@@ -159,10 +160,11 @@ class ByteBpe:
         self.pieces = _Pieces(self.transducer)
         self.split = regex.compile(SPLIT_PATTERN).findall
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> bytes:
+        """Token ids as little-endian unsigned 32-bit integers."""
         if len(self.pieces) > MEMORY:
             self.pieces.clear()
-        return np.fromiter(chain.from_iterable(map(self.pieces.__getitem__, self.split(text))), "<u4")
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
     def decode(self, ids: Iterable[np.ndarray]) -> Iterator[str]:
         """Text of ids that arrive in blocks. A character whose bytes are spread over
@@ -189,7 +191,7 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
         coder = load(rank_file)
         for batch in batches:
             texts = batch.column("text").cast(pa.binary())
-            ids = [coder.encode((t.as_py() or b"").decode("utf-8", "surrogateescape")).tobytes() for t in texts]
+            ids = [coder.encode((t.as_py() or b"").decode("utf-8", "surrogateescape")) for t in texts]
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.binary())})
 
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")

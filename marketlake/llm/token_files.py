@@ -6,6 +6,8 @@ record batches have two fixed-size-list columns, ``ids`` and ``mask`` (1: an id,
 padding behind the last one), and the same number of sequences in every batch but the
 last. So any sequence is found by arithmetic and read without copying. A second file
 beside it lists the documents and where each begins.
+
+Ids take two bytes where the vocabulary allows it, and the mask one bit for each id.
 """
 
 from __future__ import annotations
@@ -14,9 +16,9 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +36,11 @@ SEQUENCE_LENGTH = 1024
 BATCH_SEQUENCES = 256
 
 #: Words remembered by a worker; beyond that it starts anew.
-MEMORY = 400_000
+MEMORY = 1_000_000
 
 
 class WordEncoder(dict):
-    """Token ids of white-space separated words, each tokenized once.
+    """Token ids of white-space separated words, as bytes, each tokenized once.
 
     This tokenizer drops white space and never joins across it, so a text's ids are
     those of its words in a row. Words of small letters, with or without closing
@@ -51,25 +53,29 @@ class WordEncoder(dict):
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        small = self.tokenizer.get_vocab_size() <= 1 << 16
+        self.kind, self.code = (pa.uint16(), "H") if small else (pa.uint32(), "I")
         self.model, self.letters = self.tokenizer.model, {}
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.symbols = {c: as_bytes(chr(c))[0][0] for c in range(ord("ß"), ord("ÿ") + 1)}
 
-    def _letters(self, letters: str) -> list[int]:
+    def _letters(self, letters: str) -> bytes:
         ids = self.letters.get(letters)
         if ids is None:
-            ids = self.letters[letters] = [t.id for t in self.model.tokenize(letters.translate(self.symbols))]
+            symbols = letters if letters.isascii() else letters.translate(self.symbols)
+            ids = self.letters[letters] = self._pack([t.id for t in self.model.tokenize(symbols)])
         return ids
 
-    def __missing__(self, word: bytes) -> list[int]:
+    def _pack(self, ids: list[int]) -> bytes:
+        return array(self.code, ids).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         plain = self.PLAIN.fullmatch(text.lower())
         if plain and "İ" not in text:
-            ids = self._letters(plain[1])
-            if plain[2]:
-                ids = ids + self[plain[2].encode()]
+            ids = self._letters(plain[1]) + (self[plain[2].encode()] if plain[2] else b"")
         else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
@@ -77,7 +83,7 @@ class WordEncoder(dict):
         if len(self) > MEMORY:
             self.clear()
             self.letters.clear()
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, text.split())), np.uint32)
+        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), self.code)
 
 
 @lru_cache(maxsize=2)
@@ -87,14 +93,14 @@ def load_encoder(tokenizer_file: str) -> WordEncoder:
 
 
 class TokenFileWriter:
-    """Appends documents to one file of equal-length sequences."""
+    """Appends documents to one file of equal-length sequences. ``length`` is a multiple of 8."""
 
-    def __init__(self, path: str, length: int) -> None:
+    def __init__(self, path: str, length: int, kind: pa.DataType) -> None:
         self.length, self.size = length, length * BATCH_SEQUENCES
         self.files, path = pa.fs.FileSystem.from_uri(path)
         self.path = path
         self.files.create_dir(os.path.dirname(path), recursive=True)
-        lists = {"ids": pa.list_(pa.uint32(), length), "mask": pa.list_(pa.uint8(), length)}
+        lists = {"ids": pa.list_(kind, length), "mask": pa.list_(pa.uint8(), length // 8)}
         self.schema = pa.schema([pa.field(k, v) for k, v in lists.items()], {"sequence_length": str(length)})
         self.out = self.files.open_output_stream(path)
         self.writer = pa.ipc.new_file(self.out, self.schema)
@@ -104,10 +110,11 @@ class TokenFileWriter:
 
     def _write(self, ids: np.ndarray) -> None:
         rows = -(-len(ids) // self.length)
-        values, mask = np.zeros(rows * self.length, np.uint32), np.zeros(rows * self.length, np.uint8)
-        values[: len(ids)], mask[: len(ids)] = ids, 1
-        lists = [pa.FixedSizeListArray.from_arrays(pa.array(v), self.length) for v in (values, mask)]
-        self.writer.write_batch(pa.record_batch([a.cast(f.type) for a, f in zip(lists, self.schema, strict=True)], schema=self.schema))
+        values = np.zeros(rows * self.length, self.schema.field("ids").type.value_type.to_pandas_dtype())
+        values[: len(ids)] = ids
+        mask = np.packbits(np.arange(len(values)) < len(ids), bitorder="little")
+        lists = [pa.FixedSizeListArray.from_arrays(pa.array(v), type=f.type) for v, f in zip((values, mask), self.schema, strict=True)]
+        self.writer.write_batch(pa.record_batch(lists, schema=self.schema))
 
     def add(self, key: object, ids: np.ndarray) -> None:
         self.docs.append((key, self.n_tokens, len(ids)))
@@ -145,7 +152,8 @@ class TokenFile:
         self._batch = lru_cache(maxsize=2)(self.batches.get_batch)
 
     def sequence(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of sequence i, as views of the file."""
+        """Ids of sequence i and its mask, eight ids to a byte from the lowest bit up, as
+        views of the file."""
         batch, row = self._batch(i // BATCH_SEQUENCES), i % BATCH_SEQUENCES
         return tuple(batch.column(c)[row].values.to_numpy() for c in ("ids", "mask"))
 
@@ -156,7 +164,7 @@ class TokenFile:
             values = self._batch(start // size).column("ids").flatten().to_numpy()
             parts.append(values[start % size : start % size + count])
             start, count = start + len(parts[-1]), count - len(parts[-1])
-        return parts[0] if len(parts) == 1 else np.concatenate([np.zeros(0, np.uint32), *parts])
+        return parts[0] if len(parts) == 1 else np.concatenate(parts or [np.zeros(0, np.uint32)])
 
 
 def write_token_files(
@@ -179,8 +187,8 @@ def write_token_files(
             keys = batch.column("doc_id")
             for i, text in enumerate(batch.column("text").cast(pa.binary())):
                 if writer is None:
-                    writer, first = TokenFileWriter(path, length), keys[i : i + 1]
-                writer.add(keys[i].as_py(), np.append(encoder.encode(text.as_py() or b""), np.uint32(end_id)))
+                    writer, first = TokenFileWriter(path, length, encoder.kind), keys[i : i + 1]
+                writer.add(keys[i].as_py(), np.append(encoder.encode(text.as_py() or b""), np.uint16(end_id)))
         if writer:
             writer.close(first.type)
             yield pa.RecordBatch.from_arrays(
@@ -209,7 +217,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
             for path, before in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist(), strict=True):
                 file = TokenFile(path)
                 starts, counts = (file.docs.column(c).to_numpy() for c in ("start", "n_tokens"))
-                crc = [zlib.crc32(file.tokens(s, n)) for s, n in zip(starts.tolist(), counts.tolist(), strict=True)]
+                crc = [zlib.crc32(file.tokens(s, n).astype("<u4")) for s, n in zip(starts.tolist(), counts.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [file.docs.column("doc_id").combine_chunks(), pa.array(starts + before), pa.array(counts), pa.array(crc, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"],
