@@ -33,8 +33,8 @@ from marketlake.llm.words import hash_spans, mix, split_words, text_slices
 from marketlake.sources.tables import materialize, new_output_folder
 
 #: Text in a segment, and entries in one part of a table, about.
-SEGMENT_BYTES = 6 << 20
-PART_KEYS = 1 << 19
+SEGMENT_BYTES = 4 << 20
+PART_KEYS = 1 << 18
 #: Counts up to this one are discounted by the Good-Turing rule.
 DISCOUNTED = 5
 #: Taken from larger counts, so that every context leaves something for unseen words.

@@ -28,8 +28,6 @@ SIMILARITY = 0.8
 TREES, DEPTH = 24, 8
 #: Chance that a pair of the wanted similarity meets in some tree.
 RECALL = 0.999
-#: Neighbours that each string is compared with in a tree.
-NEIGHBOURS = 2
 
 _RANDOM = np.random.default_rng(5)
 _FACTORS = _RANDOM.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint32) | np.uint32(1)
@@ -106,26 +104,31 @@ def _signatures(docs: DataFrame) -> DataFrame:
 
 
 def _neighbours(rows: DataFrame, prefix: int) -> DataFrame:
-    """Pairs (a, b) of ids that stand side by side in a tree, share a prefix of this length
-    and have similar sketches. ``rows``: tree, string, id, sketch."""
+    """Pairs (a, b) of ids that stand side by side in a tree, or with one between them that
+    is unlike both, share a prefix of this length and have similar sketches. ``rows``:
+    tree, string, id, sketch."""
     ordered = rows.repartitionByRange("tree", "string", "id").sortWithinPartitions("tree", "string", "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
             table = pa.Table.from_batches([b for b in (last, batch) if b is not None]).combine_chunks()
-            last = batch.slice(max(0, batch.num_rows - NEIGHBOURS))
+            last = batch.slice(max(0, batch.num_rows - 2))
             strings, sketches = (
                 np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint8).reshape(table.num_rows, -1) for c in ("string", "sketch")
             )
-            tree, ids, found = table.column("tree").to_numpy(), table.column("id").to_numpy(), []
-            for step in range(1, NEIGHBOURS + 1):
-                near = (tree[step:] == tree[:-step]) & (strings[step:, : 2 * prefix] == strings[:-step, : 2 * prefix]).all(axis=1)
-                at = np.flatnonzero(near)
-                different = np.bitwise_count(sketches[at] ^ sketches[at + step]).sum(axis=1)
-                at = at[different <= SKETCH_BITS // 4]
-                found.append(np.stack([ids[at], ids[at + step]]))
-            a, b = np.concatenate(found, axis=1)
+            tree, ids = table.column("tree").to_numpy(), table.column("id").to_numpy()
+
+            def near(step: int) -> np.ndarray:
+                same = (tree[step:] == tree[:-step]) & (strings[step:, : 2 * prefix] == strings[:-step, : 2 * prefix]).all(axis=1)
+                at = np.flatnonzero(same)
+                same[at] = np.bitwise_count(sketches[at] ^ sketches[at + step]).sum(axis=1) <= SKETCH_BITS // 4
+                return same
+
+            next_one = near(1)
+            next_but_one = near(2) & ~(next_one[:-1] & next_one[1:])  # else they are connected already
+            one, two = np.flatnonzero(next_one), np.flatnonzero(next_but_one)
+            a, b = ids[np.concatenate([one, two])], ids[np.concatenate([one + 1, two + 2])]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     return ordered.mapInArrow(run, "a long, b long").distinct()
