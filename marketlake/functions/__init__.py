@@ -1,45 +1 @@
-"""Column expressions used across the package. All are built-in Spark expressions,
-so they stay inside whole-stage code generation."""
-
-from marketlake.functions.keys import bucket_of, stable_id, text_of_double
-from marketlake.functions.labels import (
-    ALIGNED_NEGATIVE,
-    ALIGNED_POSITIVE,
-    CONTRADICTORY,
-    NEUTRAL_MIXED,
-    alignment,
-    is_negative_label,
-    is_neutral_label,
-    is_positive_label,
-)
-from marketlake.functions.text import blank_to_null, is_blank, nullify_blanks, split_part_trimmed
-from marketlake.functions.times import (
-    epoch_ms_to_utc_date,
-    hhmm_to_micros,
-    micros_to_hms,
-    midnight,
-    parse_published,
-)
-
-__all__ = [
-    "ALIGNED_NEGATIVE",
-    "ALIGNED_POSITIVE",
-    "CONTRADICTORY",
-    "NEUTRAL_MIXED",
-    "alignment",
-    "blank_to_null",
-    "bucket_of",
-    "epoch_ms_to_utc_date",
-    "hhmm_to_micros",
-    "is_blank",
-    "is_negative_label",
-    "is_neutral_label",
-    "is_positive_label",
-    "micros_to_hms",
-    "midnight",
-    "nullify_blanks",
-    "parse_published",
-    "split_part_trimmed",
-    "stable_id",
-    "text_of_double",
-]
+"""Column expressions: blank text, stable ids, times and sentiment labels."""

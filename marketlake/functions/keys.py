@@ -18,8 +18,8 @@ SEPARATOR = "|"
 
 
 def text_of_double(c: Column) -> Column:
-    """Exact text of a double (round-trips to the same value)."""
-    return c.cast("string")
+    """Exact text of a double (round-trips to an equal value; -0.0 is written as 0.0)."""
+    return (c + F.lit(0.0)).cast("string")
 
 
 def _escaped(c: Column) -> Column:

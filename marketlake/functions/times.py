@@ -9,7 +9,7 @@ MS_PER_DAY = 86_400_000
 MICROS_PER_SECOND = 1_000_000
 
 # Publication times look like 20250102T093000 (yyyyMMdd'T'HHmmss).
-PUBLISHED_PATTERN = r"^[0-9]{8}T[0-9]{6}$"
+PUBLISHED_PATTERN = r"^[0-9]{8}T[0-9]{6}\z"
 
 
 def hhmm_to_micros(c: Column) -> Column:

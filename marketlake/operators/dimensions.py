@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.text import blank_to_null, nullify_blanks
+from marketlake.functions.text import blank_to_null, is_blank, nullify_blanks
 from marketlake.functions.times import hhmm_to_micros
 from marketlake.operators.identity import assign_identity
 from marketlake.operators.merge import latest_per_key, upsert_by_date
@@ -216,7 +216,8 @@ def company_rows(listings: DataFrame, exchange: DataFrame, industry: DataFrame,
     )
     sc = sic.select(F.col("sic_code").alias("_sic"), F.col("first_seen").alias("_sf"))
     matched = (
-        listings.join(ex, on="exchange", how="inner")
+        listings.where(~is_blank(F.col("exchange")))
+        .join(ex, on="exchange", how="inner")
         .where(F.col("load_date") >= F.col("_ef"))
         .join(ind, on="industry", how="inner")
         .where(F.col("load_date") >= F.col("_if"))

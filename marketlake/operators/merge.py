@@ -99,11 +99,11 @@ def upsert_by_date(
 def backfill_bars(bars: DataFrame) -> DataFrame:
     """Warehouse price table from every delivered bar, as daily merges in load order.
 
-    One row per (T, t_time) with the values of its last row in (load_date, seq)
-    order, NaN stored as NULL, and ``inserted_at`` the midnight of the earliest load
+    One row per (T, t_time), rows without either left out, with the values of its last row
+    in (load_date, seq) order, NaN stored as NULL, and ``inserted_at`` the midnight of the earliest load
     date of the key.
     """
-    clean = bars.select(
+    clean = bars.where("T IS NOT NULL AND t_time IS NOT NULL").select(
         "load_date",
         "seq",
         "T",

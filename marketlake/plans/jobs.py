@@ -9,8 +9,6 @@ shared checkpoint folder unless an output folder is given.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from marketlake.operators import cleaning, dimensions, marts, merge, quality, se
 from marketlake.operators.identity import assign_identity
 from marketlake.operators.models import incremental_articles
 from marketlake.plans.warehouse import DEFAULT_RUN_DATE, Warehouse, warehouse_from_folder
-from marketlake.sources.tables import read_feed
+from marketlake.sources.tables import materialize, read_feed
 
 DIMENSION_COLUMNS = {
     "fama_classification": ["fama_id", "fama_industry", "fama_sector"],
@@ -149,13 +147,13 @@ def upsert_last_wins(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Warehouse price table after loading every day of bars."""
-    return merge.backfill_bars(read_feed(spark, folder, "bar_feed"))
+    """Write the warehouse price table after loading every day of bars; returns it."""
+    return materialize(merge.backfill_bars(read_feed(spark, folder, "bar_feed")), "ohlc")
 
 
 def merge_first_seen(spark: SparkSession, folder: str) -> DataFrame:
-    """Warehouse news table after merging every day of news by title."""
-    return merge.merge_news_first_seen(read_feed(spark, folder, "news_feed"))
+    """Write the warehouse news table after merging every day of news by title; returns it."""
+    return materialize(merge.merge_news_first_seen(read_feed(spark, folder, "news_feed")), "news")
 
 
 def incremental_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,7 +163,8 @@ def incremental_model(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- staging models and marts ----------------------------------------------
 def _model(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return getattr(warehouse_from_folder(spark, folder, DEFAULT_RUN_DATE), name)
+    """Model ``name`` over everything that has landed."""
+    return getattr(warehouse_from_folder(spark, folder), name)
 
 
 def dim_company(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,7 +305,3 @@ def check_max_length(spark: SparkSession, folder: str, run_date: str = DEFAULT_R
     tables["news"] = w.news
     tables["ohlc"] = w.ohlc
     return quality.check_max_length(tables, schemas.MAX_LENGTHS)
-
-
-def run_date_of(value: str | dt.date | None) -> str:
-    return str(value or DEFAULT_RUN_DATE)

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,7 @@ from marketlake.plans.jobs import DIMENSION_COLUMNS
 from marketlake.plans.warehouse import DEFAULT_RUN_DATE, Feeds, Warehouse, load_feeds
 from marketlake.sources import files, payloads
 from marketlake.sources.tables import (
+    materialize,
     new_output_folder,
     previous_version,
     read_feed,
@@ -313,31 +316,39 @@ def resumable_backfill(
 
     Each day's bars are first reduced to one row per key (the last in ``seq``
     order) and stored as partition ``load_date=<D>`` of ``root/daily``. Days are
-    committed in date order, ``dates_per_commit`` at a time; Spark commits a write
-    job as a whole, so a day is either fully stored or not visible at all, and a
-    restart resumes after the last committed day. ``max_commits`` bounds the work
-    of one run (None runs to the end). Returns the final price table, merged from
+    committed in date order, ``dates_per_commit`` at a time. The folders of several
+    days appear one by one, so what is visible proves nothing: a day counts as loaded
+    once ``root/loaded`` names it, and a restart loads every day that isn't named
+    there, replacing what a stopped commit left. ``max_commits`` bounds the work of
+    one run (None runs to the end). Returns the final price table, merged from
     the stored days exactly as :func:`marketlake.operators.merge.backfill_bars`
     merges the feed, or None when the run stopped before the last day.
     """
     spark = bars.sparkSession
     daily = f"{root.rstrip('/')}/daily"
-    done_after = previous_version(spark, daily, "load_date")
-    pending = bars.select("load_date").distinct()
-    if done_after is not None:
-        pending = pending.where(F.col("load_date") > F.lit(done_after).cast("date"))
-    days = [r[0] for r in pending.orderBy("load_date").collect()]
+    loaded = f"{root.rstrip('/')}/loaded"
+    done = {r[0] for r in _loaded_days(spark, loaded)}
+    days = [r[0] for r in bars.select("load_date").distinct().orderBy("load_date").collect() if r[0] not in done]
     chunks = [days[i : i + dates_per_commit] for i in range(0, len(days), dates_per_commit)]
     for n, chunk in enumerate(chunks):
         if max_commits is not None and n >= max_commits:
             return None
-        lo, hi = chunk[0], chunk[-1]
-        rows = bars.where(F.col("load_date").between(F.lit(lo), F.lit(hi)))
+        rows = bars.where(F.col("load_date").isin(chunk))
         files.write_partitions(_reduce_day(rows), daily, ["load_date"])
+        spark.createDataFrame([(day,) for day in chunk], "load_date date").coalesce(1).write.mode("append").parquet(loaded)
     stored = spark.read.schema(DAILY_BARS).parquet(daily)
     return merge.backfill_bars(stored)
 
 
+def _loaded_days(spark: SparkSession, path: str) -> list:
+    try:
+        return spark.read.schema("load_date date").parquet(path).distinct().collect()
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
+
+
 DAILY_BARS = T.StructType(
     [T.StructField("seq", T.LongType())] + schemas.BAR_FIELDS.fields + [T.StructField("load_date", T.DateType())]
 )
@@ -387,6 +398,9 @@ def daily_run_end_to_end(spark: SparkSession, folder: str, out: str | None = Non
     """From the landed JSON files to the sentiment-versus-price mart: parse the
     newest file versions, load the warehouse, write the models, return the mart."""
     root = _root(spark, "end-to-end", out)
-    feeds = feeds_from_payloads(payloads.read_payloads(spark, folder))
-    w = Warehouse(spark, feeds, DEFAULT_RUN_DATE)
-    return write_models(w, f"{root}/models")["sentiment_price_impact"]
+    landed = payloads.read_payloads(spark, folder)
+    parsed = feeds_from_payloads(landed)
+    # Parsed once: every model reads these tables, not the JSON text again.
+    feeds = Feeds(*(materialize(getattr(parsed, f.name), f.name) for f in fields(Feeds)))
+    newest = landed.agg(F.max("load_date")).first()[0]
+    return write_models(Warehouse(spark, feeds), f"{root}/models", str(newest))["sentiment_price_impact"]

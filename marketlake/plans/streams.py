@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.plans.warehouse import DEFAULT_RUN_DATE, warehouse_from_folder
+from marketlake.plans.warehouse import warehouse_from_folder
 from marketlake.sources import files
 from marketlake.sources.tables import new_output_folder, read_feed
 from marketlake.streaming import ingest
@@ -41,7 +41,7 @@ def streaming_company_sentiment(
 ) -> DataFrame:
     """Per-company daily sentiment kept current as news files land, against the
     company dimension as the last master-data refresh leaves it."""
-    company = warehouse_from_folder(spark, folder, DEFAULT_RUN_DATE).dim_company
+    company = warehouse_from_folder(spark, folder).dim_company
     source = _publish(spark, folder, "news_feed", "news")
     root = new_output_folder(spark, "sentiment-stream")
     return ingest.stream_company_sentiment(spark, source, root, company, files_per_trigger)

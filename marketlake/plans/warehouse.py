@@ -130,27 +130,27 @@ class Warehouse:
     # -- staging models ---------------------------------------------------
     @cached_property
     def dim_company(self) -> DataFrame:
-        return models.dim_company(self.dimensions.company)
+        return models.dim_company(self.company)
 
     @cached_property
     def dim_exchange(self) -> DataFrame:
-        return models.dim_exchange(self.dimensions.exchange)
+        return models.dim_exchange(self.exchange)
 
     @cached_property
     def dim_fama(self) -> DataFrame:
-        return models.dim_fama(self.dimensions.fama)
+        return models.dim_fama(self.fama)
 
     @cached_property
     def dim_industry(self) -> DataFrame:
-        return models.dim_industry(self.dimensions.industry)
+        return models.dim_industry(self.industry)
 
     @cached_property
     def dim_sic(self) -> DataFrame:
-        return models.dim_sic(self.dimensions.sic)
+        return models.dim_sic(self.sic)
 
     @cached_property
     def dim_region(self) -> DataFrame:
-        return models.dim_region(self.dimensions.region)
+        return models.dim_region(self.region)
 
     @cached_property
     def dim_ohlc(self) -> DataFrame:
@@ -207,26 +207,6 @@ class Warehouse:
     def sentiment_price_impact(self) -> DataFrame:
         return marts.sentiment_price_impact(self.daily_stock_performance, self.company_sentiment)
 
-    def models(self) -> dict[str, DataFrame]:
-        """The nine staging models and six marts, staging first."""
-        return {
-            "dim_company": self.dim_company,
-            "dim_exchange": self.dim_exchange,
-            "dim_fama": self.dim_fama,
-            "dim_industry": self.dim_industry,
-            "dim_sic": self.dim_sic,
-            "dim_region": self.dim_region,
-            "dim_ohlc": self.dim_ohlc,
-            "dim_news": self.dim_news,
-            "dim_article": self.dim_article,
-            "fact_news": self.fact_news,
-            "fact_ticker": self.fact_ticker,
-            "daily_stock_performance": self.daily_stock_performance,
-            "industry_performance": self.industry_performance,
-            "company_sentiment": self.company_sentiment,
-            "sentiment_price_impact": self.sentiment_price_impact,
-        }
-
 
 def warehouse_from_folder(spark: SparkSession, folder: str, run_date: dt.date | str | None = None) -> Warehouse:
     return Warehouse(spark, load_feeds(spark, folder), run_date)

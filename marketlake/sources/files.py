@@ -25,11 +25,11 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt:
     """Write ``df`` under ``path`` with one folder per value of ``partition_by``,
     replacing only the partitions present in ``df``.
 
-    The rows are not shuffled by the partition columns: a whole day in one task
-    would not scale. Each task writes one file per day it holds.
+    Rows are rebalanced by the partition columns first: small partitions get one file
+    each, and large ones are split over several tasks, however many tasks ``df`` has.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by).write.mode("overwrite")
         .options(**DYNAMIC)
         .partitionBy(*partition_by)
         .format(fmt)

@@ -54,7 +54,7 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def _explode(files: DataFrame, records: Column, fields: list[str], keep: list[str]) -> DataFrame:
     """One row per array element with its 0-based position as ``seq``."""
     return files.select(*keep, F.posexplode(records).alias("seq", "_r")).select(
-        *keep, "seq", *[F.col("_r").getField(f).alias(f) for f in fields]
+        *keep, F.col("seq").cast("long").alias("seq"), *[F.col("_r").getField(f).alias(f) for f in fields]
     )
 
 

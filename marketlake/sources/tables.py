@@ -8,6 +8,7 @@ plan needs are scanned and filters on ``load_date`` reach the Parquet reader.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -70,52 +71,56 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing what was there."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 # -- dated versions of a table ------------------------------------------------
-# A stored table is a folder of versions ``<root>/<version_col>=<value>/``. A run
-# writes its own version and never rewrites the folder it reads earlier versions
-# from; Spark commits each version's files at job end, so readers see whole
-# versions only. A rerun replaces its own version and nothing else.
+# A stored table is a folder of versions ``<root>/<version_col>=<value>/<run>/``. Every
+# write gets a folder of its own, and only when all its files are there is a row
+# (version, path, written) added to the small table ``<root>.versions``. Readers go by
+# that record alone: a write that was stopped leaves a folder that nothing names, and
+# finding the newest version never opens the versions themselves.
 
+VERSION_RECORD = "version string, path string, written long"
 
-def version_path(root: str, version_col: str, value) -> str:
-    return f"{root.rstrip('/')}/{version_col}={value}"
 
-
-def previous_version(spark: SparkSession, root: str, version_col: str, before=None) -> str | None:
-    """The greatest stored version value below ``before`` (any, when None), or None
-    when the table has no such version or does not exist yet. Only the version
-    column is read."""
+def _versions(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        versions = spark.read.parquet(root).select(version_col)
+        return spark.read.schema(VERSION_RECORD).parquet(f"{root.rstrip('/')}.versions")
     except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    if before is not None:
-        versions = versions.where(F.col(version_col) < F.lit(before).cast(versions.schema[0].dataType))
-    top = versions.agg(F.max(version_col)).first()[0]
-    return None if top is None else str(top)
 
 
-def read_version(spark: SparkSession, root: str, version_col: str, value) -> DataFrame:
-    return spark.read.parquet(version_path(root, version_col, value))
+def previous_version(spark: SparkSession, root: str, version_col: str, before: object = None) -> str | None:
+    """The greatest recorded version below ``before`` (any, when None), or None when the
+    table has none. Versions are whole numbers or dates."""
+    versions = _versions(spark, root)
+    if versions is None:
+        return None
+    number = F.col("version").try_cast("long")
+    if isinstance(before, int):
+        versions = versions.where(number < before)
+    elif before is not None:
+        versions = versions.where(F.col("version") < str(before))
+    return versions.agg(F.max_by("version", F.struct(number, "version"))).first()[0]
+
+
+def read_version(spark: SparkSession, root: str, version_col: str, value: object) -> DataFrame:
+    """The last recorded write of version ``value``."""
+    versions = _versions(spark, root)
+    path = versions and versions.where(F.col("version") == str(value)).agg(F.max_by("path", "written")).first()[0]
+    if not path:
+        raise LookupError(f"{root} has no version {value}")
+    return spark.read.parquet(path)
 
 
-def write_version(df: DataFrame, root: str, version_col: str, value) -> DataFrame:
-    """Write ``df`` as version ``value`` of the table at ``root`` (replacing only an
-    earlier write of the same version) and return it read back."""
-    path = version_path(root, version_col, value)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def write_version(df: DataFrame, root: str, version_col: str, value: object) -> DataFrame:
+    """Write ``df`` as version ``value`` of the table at ``root``, in place of an earlier
+    write of that version, and return it read back."""
+    spark = df.sparkSession
+    path = f"{root.rstrip('/')}/{version_col}={value}/{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    record = spark.range(1).select(
+        F.lit(str(value)).alias("version"), F.lit(path).alias("path"), F.lit(time.time_ns()).alias("written")
+    )
+    record.write.mode("append").parquet(f"{root.rstrip('/')}.versions")
+    return spark.read.schema(df.schema).parquet(path)
