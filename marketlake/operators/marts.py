@@ -34,7 +34,7 @@ def _distinct_authors(authors: Column) -> Column:
     return F.when(F.size(cleaned) > 0, cleaned).otherwise(F.array(F.lit("")))
 
 
-def _last_element_per_ticker(ticker_sentiment: Column) -> Column:
+def last_element_per_ticker(ticker_sentiment: Column) -> Column:
     """Ticker elements with one element per ticker (NULL equal to NULL), the later
     element of a repeated ticker winning. Sorting keeps this O(k log k) per row."""
     indexed = F.transform(
@@ -60,7 +60,7 @@ def fact_news(dim_news_df: DataFrame) -> DataFrame:
         "article_id",
         "date_key",
         F.explode(_distinct_authors(F.col("authors"))).alias("author"),
-        _last_element_per_ticker(F.col("ticker_sentiment")).alias("_ts"),
+        last_element_per_ticker(F.col("ticker_sentiment")).alias("_ts"),
     ).select("article_id", "date_key", "author", F.explode_outer("_ts").alias("_e"))
     e = F.col("_e")
     return exploded.select(
@@ -79,7 +79,7 @@ def article_mentions(dim_news_df: DataFrame) -> DataFrame:
     """One row per article version and non-NULL mentioned ticker, however many
     authors the article has (the article-weighted view of fact_news)."""
     exploded = dim_news_df.select(
-        "article_id", "date_key", F.explode(_last_element_per_ticker(F.col("ticker_sentiment"))).alias("_e")
+        "article_id", "date_key", F.explode(last_element_per_ticker(F.col("ticker_sentiment"))).alias("_e")
     )
     e = F.col("_e")
     return exploded.select(

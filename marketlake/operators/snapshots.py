@@ -8,20 +8,22 @@ valid from its load date until the key's next version, and each export date pick
 the version valid on it.
 
 The export dates are one row per distinct date, bounded by the number of calendar
-days of the history, so they are broadcast to the range join; the output holds
-exactly one row per exported dimension row. Keys have at most one version per day,
+days of the history, so they are numbered and broadcast; the output holds exactly one
+row per exported dimension row. Keys have at most one version per day,
 so the per-key window that finds the next version is bounded by days as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import hhmm_to_micros
 from marketlake.operators import dimensions as dims
+from marketlake.operators.days import next_listed_day
 from marketlake.operators.merge import first_copy_positions, latest_per_key
 
 
@@ -36,86 +38,114 @@ def _daily_winners(
 def valid_on(versions: DataFrame, key_cols: Sequence[str], dates: DataFrame) -> DataFrame:
     """Each version of ``versions`` (keys, ``load_date``, values) once for every
     date of ``dates`` (one column ``snapshot_date``) on which it is the key's
-    latest version."""
-    nxt = Window.partitionBy(*key_cols).orderBy("load_date")
-    spans = versions.withColumn("_until", F.lead("load_date").over(nxt))
-    d = F.col("snapshot_date")
-    cond = (d >= F.col("load_date")) & (F.col("_until").isNull() | (d < F.col("_until")))
-    return spans.join(F.broadcast(dates), cond, "inner").drop("_until", "load_date")
+    latest version.
+
+    ``load_date`` stays that of the version. A version is first exported on the first date on or after its load date, and last
+    before the key's next version is; what lies between are numbers of export dates.
+    """
+    listed = dates.select(F.col("snapshot_date").alias("day"))
+    starts = next_listed_day(versions.select(F.col("load_date").alias("day")).distinct(), listed)
+    numbers = next_listed_day(listed, listed).select(F.col("day").alias("snapshot_date"), "day_no")
+    spans = versions.join(F.broadcast(starts.withColumnRenamed("day", "load_date")), "load_date")
+    following = F.lead("day_no").over(Window.partitionBy(*key_cols).orderBy("load_date"))
+    spans = spans.withColumn("_until", F.coalesce(following - 1, "last_no")).where("_until >= day_no")
+    exported = spans.withColumn("day_no", F.explode(F.sequence("day_no", "_until")))
+    return exported.join(F.broadcast(numbers), "day_no").drop("day_no", "last_no", "_until")
+
+
+#: Per dimension its natural key, and its other columns in the order they are stored.
+NATURAL_KEYS = {
+    "fama_classification": ["fama_industry"],
+    "industry": ["industry_name"],
+    "region": ["region_name"],
+    "sic_classification": ["sic_code"],
+    "exchange": ["exchange_name"],
+    "company": ["ticker", "cik"],
+}
+ATTRIBUTES = {
+    "fama_classification": ["fama_sector"],
+    "industry": ["sector_name"],
+    "region": ["market_type", "local_open", "local_close"],
+    "sic_classification": ["fama_id", "sic_industry", "sic_sector"],
+    "exchange": ["region_id"],
+    "company": dims.COMPANY_VALUE_COLUMNS,
+}
+
+
+def dimension_versions(listings: DataFrame, markets: DataFrame, final: dims.Dimensions) -> dict[str, DataFrame]:
+    """Per warehouse table the daily versions of its keys: natural key, attributes and
+    ``load_date``. ``final`` are the dimensions built from all these feed rows."""
+    industry = _daily_winners(dims.industry_pairs(listings), ["industry_name"], ["sector_name"], ["batch", "seq"])
+    region = _daily_winners(
+        dims.region_tuples(markets), ["region_name"], ["market_type", "local_open", "local_close"], ["seq"]
+    )
+    for column in ("local_open", "local_close"):
+        region = region.withColumn(column, hhmm_to_micros(F.col(column)))
+    rows = dims.company_rows(listings, final.exchange, final.industry, final.sic)
+    return {
+        "fama_classification": final.fama.withColumnRenamed("first_seen", "load_date"),
+        "industry": industry,
+        "region": region,
+        "sic_classification": latest_per_key(
+            dims.sic_tuples(listings, final.fama), ["sic_code", "load_date"], ["_first"], ATTRIBUTES["sic_classification"]
+        ),
+        "exchange": dims.exchange_parts(markets, final.region)
+        .groupBy("exchange_name", "load_date")
+        .agg(F.max_by(F.col("region_id"), F.struct("seq", "part_pos")).alias("region_id")),
+        "company": _daily_winners(rows, ["ticker", "cik"], dims.COMPANY_VALUE_COLUMNS, ["batch", "seq"]),
+    }
 
 
-def snapshots(listings: DataFrame, markets: DataFrame, final: dims.Dimensions, dates: DataFrame) -> dict[str, DataFrame]:
+def snapshots(
+    listings: DataFrame, markets: DataFrame, final: dims.Dimensions, dates: DataFrame, columns: dict[str, list[str]]
+) -> dict[str, DataFrame]:
     """Each dimension on every date of ``dates`` (column ``snapshot_date``).
 
     ``final`` are the dimensions built from all feed rows up to the last export
     date; they give the ids and the first-seen dates. Returns warehouse table name
-    -> rows with the dimension's columns and ``snapshot_date``.
+    -> rows with the ``columns`` of that table and ``snapshot_date``.
     """
-    d = F.col("snapshot_date")
     out: dict[str, DataFrame] = {}
+    for table, versions in dimension_versions(listings, markets, final).items():
+        keys = NATURAL_KEYS[table]
+        rows = valid_on(versions, keys, dates)
+        own_id = columns[table][0]
+        if own_id not in rows.columns:
+            rows = rows.join(final.tables()[table].select(*keys, own_id), keys)
+        out[table] = rows.select(*columns[table], "snapshot_date")
+    return out
 
-    fama = final.fama.join(F.broadcast(dates), d >= F.col("first_seen"), "inner")
-    out["fama_classification"] = fama.select("fama_id", "fama_industry", "fama_sector", "snapshot_date")
-
-    industry = valid_on(
-        _daily_winners(dims.industry_pairs(listings), ["industry_name"], ["sector_name"], ["batch", "seq"]),
-        ["industry_name"],
-        dates,
-    ).join(final.industry.select("industry_name", "industry_id"), on="industry_name", how="inner")
-    out["industry"] = industry.select("industry_id", "industry_name", "sector_name", "snapshot_date")
-
-    region = valid_on(
-        _daily_winners(
-            dims.region_tuples(markets), ["region_name"], ["market_type", "local_open", "local_close"], ["seq"]
-        ),
-        ["region_name"],
-        dates,
-    ).join(final.region.select("region_name", "region_id"), on="region_name", how="inner")
-    out["region"] = region.select(
-        "region_id",
-        "region_name",
-        "market_type",
-        hhmm_to_micros(F.col("local_open")).alias("local_open"),
-        hhmm_to_micros(F.col("local_close")).alias("local_close"),
-        "snapshot_date",
-    )
-
-    sic_versions = latest_per_key(
-        dims.sic_tuples(listings, final.fama),
-        ["sic_code", "load_date"],
-        ["_first"],
-        ["fama_id", "sic_industry", "sic_sector"],
-    )
-    sic = valid_on(sic_versions, ["sic_code"], dates)
-    out["sic_classification"] = sic.select("sic_code", "fama_id", "sic_industry", "sic_sector", "snapshot_date")
 
-    exchange_versions = dims.exchange_parts(markets, final.region).groupBy("exchange_name", "load_date").agg(
-        F.max_by(F.col("region_id"), F.struct("seq", "part_pos")).alias("region_id")
-    )
-    exchange = valid_on(exchange_versions, ["exchange_name"], dates).join(
-        final.exchange.select("exchange_name", "exchange_id"), on="exchange_name", how="inner"
-    )
-    out["exchange"] = exchange.select("exchange_id", "exchange_name", "region_id", "snapshot_date")
+def snapshots_as_text(listings: DataFrame, markets: DataFrame, final: dims.Dimensions, dates: DataFrame) -> DataFrame:
+    """All six dimensions on every date of ``dates``, in one table that needs no ids.
 
-    rows = dims.company_rows(listings, final.exchange, final.industry, final.sic)
-    company = valid_on(
-        _daily_winners(rows, ["ticker", "cik"], dims.COMPANY_VALUE_COLUMNS, ["batch", "seq"]),
-        ["ticker", "cik"],
-        dates,
-    ).join(final.company.select("ticker", "cik", "company_id"), on=["ticker", "cik"], how="inner")
-    out["company"] = company.select(
-        "company_id",
-        "company_name",
-        "ticker",
-        "cik",
-        "cusip",
-        "exchange_id",
-        "isdelisted",
-        "industry_id",
-        "location",
-        "currency",
-        "category",
-        "sic_code",
-        "snapshot_date",
-    )
-    return out
+    Returns table_name, load_date (the export date), ``key`` and ``attributes`` (lists of
+    text, ids of other dimensions replaced by the names they stand for) and
+    ``valid_from``, the last load date until then that added the row or changed it.
+    """
+    names = {
+        "fama_id": final.fama.select("fama_id", "fama_industry"),
+        "region_id": final.region.select("region_id", "region_name"),
+        "exchange_id": final.exchange.select("exchange_id", "exchange_name"),
+        "industry_id": final.industry.select("industry_id", "industry_name"),
+    }
+    parts = []
+    for table, versions in dimension_versions(listings, markets, final).items():
+        shown = []
+        for column in ATTRIBUTES[table]:
+            if column in names:
+                versions = versions.join(names[column], column, "left")
+            shown.append(names[column].columns[1] if column in names else column)
+        parts.append(
+            versions.select(
+                F.lit(table).alias("table_name"),
+                F.array(*NATURAL_KEYS[table]).alias("key"),
+                F.array(*[F.col(c).cast("string") for c in shown]).alias("attributes"),
+                "load_date",
+            )
+        )
+    keys = ["table_name", "key"]
+    before = F.lag("attributes").over(Window.partitionBy(*keys).orderBy("load_date"))
+    versions = reduce(DataFrame.unionAll, parts).withColumn("_same", before.eqNullSafe(F.col("attributes")))
+    rows = valid_on(versions.where("NOT _same"), keys, dates)
+    return rows.select("table_name", F.col("snapshot_date").alias("load_date"), "key", "attributes", F.col("load_date").alias("valid_from"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.operators import cleaning, dimensions, marts, merge, quality, serving
+from marketlake.operators import cleaning, dimensions, marts, merge, quality, serving, studies
 from marketlake.operators.identity import assign_identity
 from marketlake.operators.models import incremental_articles
 from marketlake.plans.warehouse import DEFAULT_RUN_DATE, Warehouse, warehouse_from_folder
@@ -248,6 +248,33 @@ def sentiment_price_impact(spark: SparkSession, folder: str) -> DataFrame:
     return _model(spark, folder, "sentiment_price_impact")
 
 
+# -- studies over prices and news -------------------------------------------
+def industry_money_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Rising and falling tickers and the money traded, per trading day and industry."""
+    w = warehouse_from_folder(spark, folder)
+    return studies.industry_money_flow(w.dim_ohlc, w.dim_company, w.dim_industry)
+
+
+def _current_articles(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """The warehouse news table with only these columns, so that the scan reads no others;
+    ``day`` is the first load date of the title."""
+    news = read_feed(spark, folder, "news_feed").where("title IS NOT NULL")
+    return merge.latest_per_key(news, ["title"], ["load_date", "batch", "seq"], columns, "load_date", "day")
+
+
+def news_event_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns in the trading days around strongly positive or negative news."""
+    bars = merge.backfill_bars(read_feed(spark, folder, "bar_feed"))
+    return studies.news_event_study(materialize(bars, "ohlc"), _current_articles(spark, folder, ["time_published", "ticker_sentiment"]))
+
+
+def topic_industry_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage, sentiment and same-day returns per news topic and industry."""
+    w = warehouse_from_folder(spark, folder)
+    news = _current_articles(spark, folder, ["topics", "ticker_sentiment"])
+    return studies.topic_industry_impact(news, w.dim_ohlc, w.dim_company, w.dim_industry)
+
+
 # -- serving ----------------------------------------------------------------
 def latest_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return serving.latest_rows(_model(spark, folder, "daily_stock_performance"), n)

@@ -131,7 +131,7 @@ def snapshot_tables(spark: SparkSession, folder: str, out: str | None = None) ->
     dates = feeds.markets.select(F.col("load_date").alias("snapshot_date")).distinct()
     last = feeds.markets.agg(F.max("load_date")).first()[0]
     w = Warehouse(spark, feeds, str(last))
-    exports = snapshot_ops.snapshots(w.feeds.listings, w.feeds.markets, w.dimensions, dates)
+    exports = snapshot_ops.snapshots(w.feeds.listings, w.feeds.markets, w.dimensions, dates, DIMENSION_COLUMNS)
     counts = []
     for table, rows in exports.items():
         path = f"{root}/{table}"
@@ -143,6 +143,23 @@ def snapshot_tables(spark: SparkSession, folder: str, out: str | None = None) ->
     return out_df
 
 
+def snapshot_tables_as_of(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The six dimensions with their values as they stood on every market-feed date.
+
+    Written as one partition per table and export date; exporting a date again replaces
+    only that date. Returns the export read back: table_name, load_date, key,
+    attributes, valid_from.
+    """
+    path = f"{_root(spark, 'snapshots-as-of', out)}/dimensions"
+    feeds = load_feeds(spark, folder)
+    dates = feeds.markets.select(F.col("load_date").alias("snapshot_date")).distinct()
+    last = feeds.markets.agg(F.max("load_date")).first()[0]
+    w = Warehouse(spark, feeds, last)
+    rows = snapshot_ops.snapshots_as_text(w.feeds.listings, w.feeds.markets, w.dimensions, dates)
+    files.write_partitions(rows, path, ["table_name", "load_date"])
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 # -- the daily warehouse load -------------------------------------------------------
 def _warehouse_dimension(df: DataFrame, table: str) -> DataFrame:
     return df.select(*DIMENSION_COLUMNS[table], midnight(F.col("first_seen")).alias("inserted_at"))
