@@ -281,12 +281,15 @@ def write_models(w: Warehouse, root: str, run_date: str = DEFAULT_RUN_DATE) -> d
     return out
 
 
-def refresh_models(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Rebuild the 15 models from the warehouse as of the last load date and write
-    each as a table; returns (model, rows)."""
+def refresh_models(
+    spark: SparkSession, folder: str, run_date: dt.date | str = DEFAULT_RUN_DATE, out: str | None = None
+) -> DataFrame:
+    """Build the 15 models from the warehouse as of ``run_date`` and write each as the
+    version for that date; returns (model, rows). With the same ``out``, a later run
+    merges the article model into the version before it."""
     root = _root(spark, "models", out)
-    w = Warehouse(spark, load_feeds(spark, folder), DEFAULT_RUN_DATE)
-    return _counts(write_models(w, root), name_col="model")
+    w = Warehouse(spark, load_feeds(spark, folder), run_date)
+    return _counts(write_models(w, root, str(run_date)), name_col="model")
 
 
 # -- materialising a model and querying the marts --------------------------------------
