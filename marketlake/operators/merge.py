@@ -182,6 +182,34 @@ def merge_into(
     )
 
 
+def merge_changes(
+    old: DataFrame, fresh: DataFrame, key: str, stale: Column | None = None, first_col: str | None = None
+) -> DataFrame:
+    """Merge ``fresh`` rows into the table ``old`` by ``key`` and tell what became of each row.
+
+    Returns (row, change): ``row`` is a struct of the columns of ``fresh``, ``change`` is
+    inserted, updated, kept or removed. A key in both takes the fresh values, except that
+    ``first_col`` keeps its old value; it counts as updated when any value differs, NULL
+    equal to NULL. A key in ``old`` alone is kept, or removed where ``stale`` holds.
+    """
+    row = F.struct(*fresh.columns)
+    gone = F.lit(False) if stale is None else F.coalesce(stale, F.lit(False))
+    pairs = old.select(key, row.alias("_old"), gone.alias("_gone")).join(
+        fresh.select(key, row.alias("_new")), on=key, how="full_outer"
+    )
+    before, after = F.col("_old"), F.col("_new")
+    if first_col is not None:
+        after = F.when(after.isNotNull(), after.withField(first_col, F.coalesce(before[first_col], after[first_col])))
+    pairs = pairs.withColumn("_new", after)
+    change = (
+        F.when(F.col("_old").isNull(), "inserted")
+        .when(F.col("_new").isNull(), F.when(F.col("_gone"), "removed").otherwise("kept"))
+        .when(F.col("_old").eqNullSafe(F.col("_new")), "kept")
+        .otherwise("updated")
+    )
+    return pairs.select(F.coalesce("_new", "_old").alias("row"), change.alias("change"))
+
+
 # The price table a backfill gives, stated in plain SQL over bar_feed (a test of
 # backfill_bars): per (T, t_time) the last row in (load_date, seq) order, NaN as
 # NULL, first load date as inserted_at.

@@ -13,9 +13,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 from dataclasses import fields
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,25 +46,19 @@ DIMENSION_ATTRS = {
     "company": "company",
 }
 
-STAGING_MODELS = [
-    "dim_company",
-    "dim_exchange",
-    "dim_fama",
-    "dim_industry",
-    "dim_sic",
-    "dim_region",
-    "dim_ohlc",
-    "dim_news",
-    "dim_article",
-]
-MARTS = [
-    "fact_news",
-    "fact_ticker",
-    "daily_stock_performance",
-    "industry_performance",
-    "company_sentiment",
-    "sentiment_price_impact",
-]
+#: Unique keys of the models that are merged; the other marts are rebuilt.
+MODEL_KEYS = {
+    "dim_company": "company_id",
+    "dim_exchange": "exchange_name",
+    "dim_fama": "fama_id",
+    "dim_industry": "industry_id",
+    "dim_sic": "sic_code",
+    "dim_region": "region_id",
+    "dim_ohlc": "ohlc_id",
+    "dim_news": "article_id",
+    "dim_article": "article_id",
+    "fact_news": "ticker_topic_id",
+}
 
 MART_QUERY = (
     "SELECT Ticker, Date_Key, Daily_Return_Percentage FROM daily_stock_performance "
@@ -243,53 +238,122 @@ def daily_warehouse_load(
 
 
 # -- the model refresh ---------------------------------------------------------------
-def _merge_incremental(spark: SparkSession, path: str, computed: DataFrame, key: str, run_date: str) -> DataFrame:
-    """An incremental model: rows of the previous version whose key the new rows
-    do not carry stay; every key of the new rows takes the new values."""
-    before = previous_version(spark, path, "run_date", run_date)
-    if before is not None:
-        kept = read_version(spark, path, "run_date", before).join(computed.select(key), on=key, how="left_anti")
-        computed = computed.unionByName(kept.select(*computed.columns))
-    return write_version(computed, path, "run_date", run_date)
+MODEL_CHANGES = "model string, inserted long, updated long, removed long, total_rows long"
+
+
+def _write_merged(
+    merged: DataFrame, root: str, model: str, run_date: str
+) -> tuple[DataFrame, tuple[str, int | None, int | None, int | None, int]]:
+    """Write a model merged by :func:`merge.merge_changes`; returns the table and its
+    changes, counted while it is written."""
+    seen = Observation()
+    kinds = ["inserted", "updated", "removed", "kept"]
+    counted = merged.observe(seen, *[F.count_if(F.col("change") == k).alias(k) for k in kinds])
+    rows = counted.where("change <> 'removed'").select("row.*")
+    table = write_version(rows, f"{root}/{model}", "run_date", run_date)
+    inserted, updated, removed, kept = (seen.get.get(k, 0) for k in kinds)
+    return table, (model, inserted, updated, removed, inserted + updated + kept)
+
+
+def _fresh_articles(news: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Article versions of newly landed ``news``; a title in ``known`` articles keeps its
+    first load date."""
+    fresh = models.dim_news(models.news_versions(news))
+    if known is not None:
+        first = known.groupBy("title").agg(F.min("date_key").alias("_first"))
+        fresh = fresh.join(first, "title", "left").withColumn("date_key", F.least("date_key", "_first"))
+    return materialize(fresh.select(*models.DIM_NEWS_COLUMNS), "articles")
+
+
+def write_models(
+    spark: SparkSession, feeds: Feeds, root: str, run_date: dt.date | str = DEFAULT_RUN_DATE
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Bring the nine staging models and six marts under ``root`` up to ``run_date``.
+
+    The staging models and ``fact_news`` are merged by their unique key into the tables of
+    the last finished refresh before that date: bars and articles from the rows landed
+    since, the small dimensions from all listings and markets, with ids kept. The
+    other marts are rebuilt from the written models. A refresh counts as finished once its
+    changes are stored, so one that stopped midway is repeated from the same tables.
+    Returns the tables by name and (model, inserted, updated, removed, total_rows).
+    """
+    run_date = str(run_date)
+    before = previous_version(spark, f"{root}/changes", "run_date", run_date)
+    master = f"{root}/master"
+    w = Warehouse(spark, feeds, run_date, previous=_previous_dimensions(spark, master, run_date), store=master)
+    out: dict[str, DataFrame] = {}
+    changes = []
 
+    def landed(rows: DataFrame) -> DataFrame:
+        return rows if before is None else rows.where(F.col("load_date") > F.lit(before).cast("date"))
 
-def write_models(w: Warehouse, root: str, run_date: str = DEFAULT_RUN_DATE) -> dict[str, DataFrame]:
-    """Write the nine staging models, then the six marts computed from the
-    written staging tables. ``dim_news`` merges by ``article_id`` into its
-    earlier version; every other model is rebuilt in full."""
-    spark = w.spark
-    out: dict[str, DataFrame] = {}
-    for name in STAGING_MODELS:
-        path = f"{root}/{name}"
-        if name == "dim_news":
-            out[name] = _merge_incremental(spark, path, w.dim_news, "article_id", run_date)
-        elif name == "dim_article":
-            out[name] = write_version(models.dim_article(out["dim_news"]), path, "run_date", run_date)
+    def old(model: str) -> DataFrame | None:
+        return None if before is None else read_version(spark, f"{root}/{model}", "run_date", before)
+
+    def merge_in(model: str, fresh: DataFrame, **how) -> None:
+        known = old(model) if "old" not in how else how.pop("old")
+        if known is None:
+            merged = fresh.select(F.struct(*fresh.columns).alias("row"), F.lit("inserted").alias("change"))
         else:
-            out[name] = write_version(getattr(w, name), path, "run_date", run_date)
-
-    def keep(name: str, df: DataFrame) -> DataFrame:
-        out[name] = write_version(df, f"{root}/{name}", "run_date", run_date)
-        return out[name]
-
-    fact_news = keep("fact_news", marts.fact_news(out["dim_news"]))
-    keep("fact_ticker", marts.fact_ticker(out["dim_company"], out["dim_ohlc"], w.calendar))
-    dsp = keep("daily_stock_performance", marts.daily_stock_performance(out["dim_ohlc"], out["dim_company"]))
-    keep("industry_performance", marts.industry_performance(dsp, out["dim_industry"]))
-    sentiment = keep("company_sentiment", marts.company_sentiment(fact_news, out["dim_company"]))
-    keep("sentiment_price_impact", marts.sentiment_price_impact(dsp, sentiment))
-    return out
+            merged = merge.merge_changes(known, fresh, MODEL_KEYS[model], **how)
+        out[model], change = _write_merged(merged, root, model, run_date)
+        changes.append(change)
+
+    for model in ("dim_company", "dim_exchange", "dim_fama", "dim_industry", "dim_sic", "dim_region"):
+        merge_in(model, getattr(w, model), stale=F.lit(True))
+    merge_in("dim_ohlc", models.dim_ohlc(merge.backfill_bars(landed(w.feeds.bars))), first_col="inserted_at")
+    articles = _fresh_articles(landed(w.feeds.news), old("dim_news"))
+    merge_in("dim_news", articles)
+    merge_in("dim_article", models.dim_article(articles))
+    facts = old("fact_news")
+    if facts is not None:  # an article delivered again may mention fewer tickers than before
+        facts = facts.join(articles.select("article_id", F.lit(True).alias("_again")), "article_id", "left")
+    merge_in("fact_news", marts.fact_news(articles), old=facts, stale=F.col("_again"))
+
+    def rebuild(model: str, rows: DataFrame) -> DataFrame:
+        seen = Observation()
+        out[model] = write_version(rows.observe(seen, F.count(F.lit(1)).alias("n")), f"{root}/{model}", "run_date", run_date)
+        changes.append((model, None, None, None, seen.get.get("n", 0)))
+        return out[model]
+
+    rebuild("fact_ticker", marts.fact_ticker(out["dim_company"], out["dim_ohlc"], w.calendar))
+    performance = rebuild("daily_stock_performance", marts.daily_stock_performance(out["dim_ohlc"], out["dim_company"]))
+    rebuild("industry_performance", marts.industry_performance(performance, out["dim_industry"]))
+    sentiment = rebuild("company_sentiment", marts.company_sentiment(out["fact_news"], out["dim_company"]))
+    rebuild("sentiment_price_impact", marts.sentiment_price_impact(performance, sentiment))
+    report = spark.createDataFrame(changes, MODEL_CHANGES)
+    return out, write_version(report.coalesce(1), f"{root}/changes", "run_date", run_date)
 
 
 def refresh_models(
     spark: SparkSession, folder: str, run_date: dt.date | str = DEFAULT_RUN_DATE, out: str | None = None
 ) -> DataFrame:
-    """Build the 15 models from the warehouse as of ``run_date`` and write each as the
-    version for that date; returns (model, rows). With the same ``out``, a later run
-    merges the article model into the version before it."""
+    """Write the 15 models as of ``run_date``; returns (model, rows). With the same
+    ``out``, a later run merges only what has landed since."""
+    _, changes = write_models(spark, load_feeds(spark, folder), _root(spark, "models", out), run_date)
+    return changes.select("model", F.col("total_rows").alias("rows"))
+
+
+def incremental_model_refresh(
+    spark: SparkSession, folder: str, run_date: dt.date | str | None = None, out: str | None = None
+) -> DataFrame:
+    """Bring the 15 models up to date for one run date (the newest load date unless given)
+    and report per model how many rows were inserted, updated and removed.
+
+    The day is merged into the models of the last refresh under ``out``. Where there is
+    none, the models are first built from everything that landed before the day.
+    """
     root = _root(spark, "models", out)
-    w = Warehouse(spark, load_feeds(spark, folder), run_date)
-    return _counts(write_models(w, root, str(run_date)), name_col="model")
+    feeds = load_feeds(spark, folder)
+    if run_date is None:
+        newest = [getattr(feeds, f.name).agg(F.max("load_date").alias("d")) for f in fields(Feeds)]
+        run_date = reduce(DataFrame.union, newest).agg(F.max("d")).first()[0]
+    if run_date is None:
+        return spark.createDataFrame([], MODEL_CHANGES)
+    day = dt.date.fromisoformat(str(run_date))
+    if previous_version(spark, f"{root}/changes", "run_date", day) is None:
+        write_models(spark, feeds, root, day - dt.timedelta(days=1))
+    return write_models(spark, feeds, root, day)[1]
 
 
 # -- materialising a model and querying the marts --------------------------------------
@@ -320,8 +384,7 @@ def query_marts(spark: SparkSession, folder: str, sql: str = MART_QUERY, out: st
     """Run ``sql`` over the marts of a model refresh registered under their names;
     column names of the result are lower-cased. A failing query raises."""
     root = _root(spark, "models", out)
-    w = Warehouse(spark, load_feeds(spark, folder), DEFAULT_RUN_DATE)
-    for name, df in write_models(w, root).items():
+    for name, df in write_models(spark, load_feeds(spark, folder), root)[0].items():
         df.createOrReplaceTempView(name)
     result = spark.sql(sql)
     return result.toDF(*[c.lower() for c in result.columns])
@@ -423,4 +486,4 @@ def daily_run_end_to_end(spark: SparkSession, folder: str, out: str | None = Non
     # Parsed once: every model reads these tables, not the JSON text again.
     feeds = Feeds(*(materialize(getattr(parsed, f.name), f.name) for f in fields(Feeds)))
     newest = landed.agg(F.max("load_date")).first()[0]
-    return write_models(Warehouse(spark, feeds), f"{root}/models", str(newest))["sentiment_price_impact"]
+    return write_models(spark, feeds, f"{root}/models", newest or DEFAULT_RUN_DATE)[0]["sentiment_price_impact"]
