@@ -12,8 +12,9 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake import schemas
 
@@ -82,8 +83,12 @@ VERSION_RECORD = "version string, path string, written long"
 
 
 def _versions(spark: SparkSession, root: str) -> DataFrame | None:
+    return _records(spark, f"{root.rstrip('/')}.versions", VERSION_RECORD)
+
+
+def _records(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
-        return spark.read.schema(VERSION_RECORD).parquet(f"{root.rstrip('/')}.versions")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -124,3 +129,39 @@ def write_version(df: DataFrame, root: str, version_col: str, value: object) ->
     )
     record.write.mode("append").parquet(f"{root.rstrip('/')}.versions")
     return spark.read.schema(df.schema).parquet(path)
+
+
+# -- tables in parts ------------------------------------------------------------
+# A table that many small merges change is cut into numbered parts by an expression over
+# its keys. A merge writes only the parts that its keys fall in, all into one new folder,
+# and then adds a row for each to ``<root>.parts``; the newest row of a part counts.
+
+PART_RECORD = "part long, version long, path string, written long"
+
+
+def read_parts(
+    spark: SparkSession, root: str, schema: T.StructType, before: int | None = None, parts: list[int] | None = None
+) -> DataFrame:
+    """The newest rows of ``parts`` (all, when None), as they were below version ``before``."""
+    records = _records(spark, f"{root.rstrip('/')}.parts", PART_RECORD)
+    paths = []
+    if records is not None:
+        if before is not None:
+            records = records.where(F.col("version") < before)
+        if parts is not None:
+            records = records.where(F.col("part").isin(parts))
+        newest = records.groupBy("part").agg(F.max_by("path", F.struct("version", "written")).alias("path"))
+        paths = [r["path"] for r in newest.collect()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def write_parts(df: DataFrame, root: str, part: Column, parts: list[int], version: int) -> None:
+    """Write ``df``, all rows of ``parts``, as their state at ``version``. Each of them must
+    have a row."""
+    spark = df.sparkSession
+    path = f"{root.rstrip('/')}/{version}-{uuid.uuid4().hex[:12]}"
+    rows = df.withColumn("part", part).hint("rebalance", "part")
+    rows.write.mode("errorifexists").partitionBy("part").parquet(path)
+    now = time.time_ns()
+    records = spark.createDataFrame([(p, version, f"{path}/part={p}", now) for p in parts], PART_RECORD)
+    records.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}.parts")

@@ -6,10 +6,11 @@ arrival order) and merges every micro-batch with ``foreachBatch``:
 
 * the micro-batch is reduced to one row per key on the executors (last row in load
   order, earliest load date), so a hot key is pre-aggregated before the merge;
-* the reduced rows are merged into the state table, which is a folder of versions
-  ``micro_batch=<n>``: micro-batch ``n`` reads the newest version below ``n + 1`` and
-  writes version ``n + 1``. Replaying a micro-batch after a failure rewrites the
-  same version from the same input, so it changes nothing;
+* the reduced rows are merged into the state table, which is cut into parts: bars by
+  the week they were traded in, news by a hash of the title. A micro-batch reads and
+  rewrites only the parts its keys fall in. Micro-batch ``n`` reads what earlier ones
+  left and writes version ``n + 1``, so replaying it after a failure gives the same
+  rows from the same input and changes nothing;
 * a key present in both takes the values that come later in load order and the
   earlier first-seen time, so a file older than one merged already neither
   overwrites newer values nor moves the first-seen time later.
@@ -29,9 +30,12 @@ from pyspark.sql import types as T
 from marketlake import schemas
 from marketlake.functions.times import midnight
 from marketlake.operators import marts, merge, models
-from marketlake.sources.tables import previous_version, read_version, write_version
+from marketlake.sources.tables import previous_version, read_parts, read_version, write_parts, write_version
 
 STATE_VERSION = "micro_batch"
+#: Parts of the state tables: weeks since 1970 for bars, so that a day's file touches few.
+TRADE_WEEK = "CAST(floor(t_time / 604800000) AS BIGINT)"
+NEWS_PARTS = 64
 
 
 def _reduce(
@@ -53,15 +57,17 @@ def merge_micro_batch(
     key_cols: Sequence[str],
     order_cols: Sequence[str],
     value_cols: Sequence[str],
-) -> DataFrame:
-    """Merge one micro-batch of feed rows into the state table; returns the new version."""
-    spark = batch.sparkSession
+    part: str,
+) -> None:
+    """Merge one micro-batch of feed rows into the state table, whose rows lie in the
+    part that the SQL expression ``part`` gives for their key."""
+    touched = [r[0] for r in batch.select(F.expr(part)).distinct().collect()]
+    if not touched:
+        return
     updates = _reduce(batch, key_cols, order_cols, value_cols)
-    before = previous_version(spark, state_root, STATE_VERSION, batch_id + 1)
-    if before is not None:
-        target = read_version(spark, state_root, STATE_VERSION, before)
-        updates = merge.merge_into(target, updates, key_cols, value_cols, "inserted_at", "_order")
-    return write_version(updates, state_root, STATE_VERSION, batch_id + 1)
+    target = read_parts(batch.sparkSession, state_root, updates.schema, before=batch_id + 1, parts=touched)
+    merged = merge.merge_into(target, updates, key_cols, value_cols, "inserted_at", "_order")
+    write_parts(merged, state_root, F.expr(part), touched, batch_id + 1)
 
 
 def run_file_stream(
@@ -88,14 +94,6 @@ def run_file_stream(
     query.awaitTermination()
 
 
-def latest_state(spark: SparkSession, state_root: str) -> DataFrame | None:
-    """The newest version of a state table, without the load-position column."""
-    current = previous_version(spark, state_root, STATE_VERSION)
-    if current is None:
-        return None
-    return read_version(spark, state_root, STATE_VERSION, current).drop("_order")
-
-
 # -- bars and news into the warehouse ---------------------------------------------------
 def ingest_bars(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1) -> DataFrame:
     """Merge bar files landing under ``source`` into the price table at ``root``.
@@ -108,26 +106,27 @@ def ingest_bars(spark: SparkSession, source: str, root: str, files_per_trigger:
     values = schemas.BAR_VALUE_COLUMNS
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clean = batch.select(
+        clean = batch.where("T IS NOT NULL AND t_time IS NOT NULL").select(
             "load_date",
             "seq",
             "T",
             "t_time",
             *[merge.nan_to_null(F.col(c)).alias(c) if c != "n" else F.col(c) for c in values],
         )
-        merge_micro_batch(clean, batch_id, state, ["T", "t_time"], ["load_date", "seq"], values)
+        merge_micro_batch(clean, batch_id, state, ["T", "t_time"], ["load_date", "seq"], values, TRADE_WEEK)
 
     run_file_stream(spark, source, schemas.BAR_FEED, f"{root}/checkpoint", handle, files_per_trigger)
-    table = latest_state(spark, state)
-    if table is None:
-        return _empty(spark, schemas.OHLC).select(*schemas.PRICE_COLUMNS)
-    return table.select(*schemas.PRICE_COLUMNS)
+    return read_parts(spark, state, schemas.OHLC).select(*schemas.PRICE_COLUMNS)
 
 
-def ingest_news(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1) -> DataFrame:
+def ingest_news(
+    spark: SparkSession, source: str, root: str, files_per_trigger: int = 1, parts: int = NEWS_PARTS
+) -> DataFrame:
     """Merge news files landing under ``source`` into the news table at ``root`` by
-    title. Rows without a title are set aside under ``root/set_aside``."""
+    title. Rows without a title are set aside under ``root/set_aside``. ``parts`` must
+    stay the same for the life of the table."""
     state = f"{root}/state"
+    title_part = f"pmod(xxhash64(title), {parts})"
     values = [c for c in schemas.ARTICLE_COLUMNS if c != "title"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -135,15 +134,10 @@ def ingest_news(spark: SparkSession, source: str, root: str, files_per_trigger:
             f"{root}/set_aside/{STATE_VERSION}={batch_id}"
         )
         keyed = batch.where(F.col("title").isNotNull())
-        merge_micro_batch(keyed, batch_id, state, ["title"], ["load_date", "batch", "seq"], values)
+        merge_micro_batch(keyed, batch_id, state, ["title"], ["load_date", "batch", "seq"], values, title_part)
 
     run_file_stream(spark, source, schemas.NEWS_FEED, f"{root}/checkpoint", handle, files_per_trigger)
-    table = latest_state(spark, state)
-    return table.select(*schemas.NEWS.fieldNames()) if table is not None else _empty(spark, schemas.NEWS)
-
-
-def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+    return read_parts(spark, state, schemas.NEWS)
 
 
 # -- per-company news sentiment ------------------------------------------------------

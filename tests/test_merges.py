@@ -14,6 +14,7 @@ from marketlake import schemas
 from marketlake.operators import merge
 from marketlake.plans import jobs, refresh, streams
 from marketlake.plans.warehouse import load_feeds
+from marketlake.sources.tables import read_parts
 from marketlake.streaming import ingest
 
 D1, D2, D3 = dt.date(2025, 1, 2), dt.date(2025, 1, 3), dt.date(2025, 1, 6)
@@ -68,6 +69,21 @@ def test_bar_stream_in_reverse_day_order_equals_backfill(spark, tmp_path):
     assert_same_rows(out.collect(), merge.backfill_bars(bars).collect())
 
 
+def test_a_micro_batch_rewrites_only_the_parts_of_its_keys(spark, tmp_path):
+    bars = _bars(spark).na.fill(0.0)  # NaN is dealt with before the merge
+    root, week = str(tmp_path / "state"), 7 * 24 * 3600 * 1000
+    late = bars.where(F.col("load_date") == D3).withColumn("t_time", F.col("t_time") + week)
+    how = (root, ["T", "t_time"], ["load_date", "seq"], schemas.BAR_VALUE_COLUMNS, ingest.TRADE_WEEK)
+    first = bars.where(F.col("load_date") == D1)
+    ingest.merge_micro_batch(first.unionByName(late), 0, *how)
+    for _ in range(2):  # the second time as after a failure
+        ingest.merge_micro_batch(bars.where(F.col("load_date") == D2), 1, *how)
+    written = spark.read.parquet(f"{root}.parts").select("part", "version").distinct().collect()
+    assert_same_rows(written, [(0, 1), (1, 1), (0, 2)])
+    whole = merge.backfill_bars(bars.where(F.col("load_date") < D3).unionByName(late))
+    assert_same_rows(read_parts(spark, root, schemas.OHLC).select(*schemas.PRICE_COLUMNS).collect(), whole.collect())
+
+
 def test_resumable_backfill_after_stops_equals_backfill(spark, tmp_path):
     bars = _bars(spark)
     root = str(tmp_path / "resumable")
