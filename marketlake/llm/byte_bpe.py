@@ -24,12 +24,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.words import text_slices
+
 #: How texts are cut before merging; given with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Pieces and transitions remembered by a worker; beyond that it starts anew.
-MEMORY = 800_000
+MEMORY = 500_000
 
 #: A place where a token may still start: the bytes read since, and the tokens that lead
 #: there, of which the first is already emitted (START: none; DONE: makes no difference).
@@ -145,6 +147,8 @@ class _Pieces(dict):
         self.transducer = transducer
 
     def __missing__(self, piece: str) -> bytes:
+        if len(self) > MEMORY:
+            self.clear()
         ids = self.transducer.encode(piece.encode("utf-8", "surrogateescape"))
         found = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return found
@@ -162,8 +166,6 @@ class ByteBpe:
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        if len(self.pieces) > MEMORY:
-            self.pieces.clear()
         return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
     def decode(self, ids: Iterable[np.ndarray]) -> Iterator[str]:
@@ -182,38 +184,51 @@ def load(rank_file: str) -> ByteBpe:
     return ByteBpe(rank_file)
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], rank_file: str) -> Iterator[pa.RecordBatch]:
+    """Batches of doc_id and text as small batches of doc_id and ids."""
+    coder = load(rank_file)
+    for part, texts in text_slices(batches):
+        ids = [coder.encode(t.decode("utf-8", "surrogateescape")) for t in texts]
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], rank_file: str, block: int) -> Iterator[pa.RecordBatch]:
+    """Batches of doc_id and ids as small batches with the decoded bytes as well."""
+    coder = load(rank_file)
+    for part, values in text_slices(batches, "ids"):
+        texts = []
+        for value in values:
+            ids = np.frombuffer(value, "<u4")
+            pieces = coder.decode(ids[i : i + block] for i in range(0, len(ids), block))
+            texts.append("".join(pieces).encode("utf-8", "surrogateescape"))
+        columns = [part.column("doc_id"), part.column("ids"), pa.array(texts, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
+
+
+def _fields(rows: DataFrame, names: str) -> str:
+    return f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {names}"
+
+
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     """``docs`` (doc_id, text) with ``ids``, the token ids as little-endian unsigned
     32-bit integers, in place of the text. A NULL or empty text has no ids."""
     rows = docs.select("doc_id", "text")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = load(rank_file)
-        for batch in batches:
-            texts = batch.column("text").cast(pa.binary())
-            ids = [coder.encode((t.as_py() or b"").decode("utf-8", "surrogateescape")) for t in texts]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.binary())})
-
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
+    return rows.mapInArrow(lambda batches: _encoded(batches, rank_file), _fields(rows, "ids binary"))
 
 
 def decode_texts(encoded: DataFrame, rank_file: str, block: int = 4096) -> DataFrame:
     """``encoded`` (doc_id, ids) with the decoded bytes as ``decoded``."""
     rows = encoded.select("doc_id", "ids")
+    return rows.mapInArrow(lambda batches: _decoded(batches, rank_file, block), _fields(rows, "ids binary, decoded binary"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = load(rank_file)
-        for batch in batches:
-            texts = []
-            for value in batch.column("ids"):
-                ids = np.frombuffer(value.as_py() or b"", "<u4")
-                parts = coder.decode(ids[i : i + block] for i in range(0, len(ids), block))
-                texts.append("".join(parts).encode("utf-8", "surrogateescape"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"]
-            )
 
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary, decoded binary")
+def recode_texts(docs: DataFrame, rank_file: str, block: int = 4096) -> DataFrame:
+    """``docs`` (doc_id, text) encoded and decoded again, as by the two functions above but
+    in one Python worker a task, so that its tables are held once."""
+    rows = docs.select("doc_id", "text")
+    return rows.mapInArrow(
+        lambda batches: _decoded(_encoded(batches, rank_file), rank_file, block), _fields(rows, "ids binary, decoded binary")
+    )
 
 
 def round_trip_report(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
@@ -221,7 +236,7 @@ def round_trip_report(spark: SparkSession, folder: str, tokenizer_folder: str |
     ids and of the decoded bytes."""
     rank_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return decode_texts(encode_texts(docs, rank_file), rank_file).select(
+    return recode_texts(docs, rank_file).select(
         "doc_id",
         F.expr("length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -138,6 +138,7 @@ def test_byte_level_bpe_equals_the_library(docs, texts, nothing):
     file = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.load(file).transducer.ranks, special_tokens={})
     found = byte_bpe.decode_texts(byte_bpe.encode_texts(docs, file), file, block=3).collect()
+    assert sorted(found) == sorted(byte_bpe.recode_texts(docs, file).collect())
     for r in found:
         assert np.frombuffer(r.ids, "<u4").tolist() == library.encode_ordinary(texts[r.doc_id] or "")
         assert r.decoded == (texts[r.doc_id] or "").encode()
