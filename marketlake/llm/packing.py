@@ -16,6 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.near_texts import near_duplicates
+from marketlake.sources.tables import materialize
+
 #: Words in a sequence.
 CAPACITY = 4096
 #: Documents of one source that a sequence holds at most.
@@ -107,6 +110,20 @@ def with_lengths(docs: DataFrame) -> DataFrame:
     )
 
 
+def with_near_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id integer, text, source) as packing takes them, where all texts of a
+    group of near-duplicates are copies. Texts without words are no copies; of rows
+    without a doc_id only equal texts are.
+
+    The result is stored, as packing reads it more than once.
+    """
+    groups = near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    copies = F.when(F.col("length") > 1, F.coalesce("component_id", "copies"))
+    sized = with_lengths(docs).join(groups, "doc_id", "left")
+    return materialize(sized.select("doc_id", "length", "source", copies.alias("copies")), "lengths")
+
+
 def packing_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The sequence and offset of every piece of every document in ``folder``."""
-    return pack_documents(with_lengths(spark.read.parquet(f"{folder}/documents.parquet")))
+    """The sequence and offset of every piece of every document in ``folder``. No sequence
+    holds two near-duplicates."""
+    return pack_documents(with_near_copies(spark.read.parquet(f"{folder}/documents.parquet")))

@@ -177,6 +177,21 @@ def test_packing_respects_conflicts(docs, nothing):
     assert packing.pack_documents(packing.with_lengths(nothing)).count() == 0
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    rng = random.Random(7)
+    text, rows = words(rng, 400), []
+    for i in range(24):  # one word, letter case or space changed
+        edited = list(text)
+        edited[rng.randrange(400)] = ["other", "KA", "ka \n"][i % 3]
+        rows.append((i, " ".join(edited), "en", f"s{i}", 0.5))
+    rows += [(i, " ".join(words(rng, 300)), "en", f"s{i}", 0.5) for i in range(24, 60)]
+    rows += [(60, None, "en", "s60", 0.5), (61, " \n", "en", "s61", 0.5), (62, " \n", "en", "s62", 0.5), (None, "a b", "en", "s63", 0.5)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = packing.packing_report(spark, str(tmp_path)).toPandas()
+    assert len(pieces) == len(rows) and pieces.sequence.nunique() == 24
+    assert pieces[pieces.doc_id < 24].sequence.is_unique
+
+
 def test_shards_are_even_and_gapless(spark, docs, nothing):
     rng = random.Random(2)
     rows = [(i, "same text" if i % 3 == 0 else "t" * rng.randint(0, 900) + str(i), "en", "s", 0.1) for i in range(3000)]
