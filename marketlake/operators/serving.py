@@ -43,13 +43,15 @@ def latest_rows(dsp: DataFrame, n: int = 10) -> DataFrame:
 
 
 def ticker_list(dsp: DataFrame) -> DataFrame:
-    """Distinct tickers, most recently seen first, ranked without gaps."""
+    """Distinct tickers, most recently seen first, ranked without gaps. Most tickers share
+    the newest date, so those of a date are numbered in ranges by their first characters."""
     last = dsp.groupBy("ticker").agg(F.max("date_key").alias("last_date"))
+    last = last.withColumn("range", F.coalesce(F.substring("ticker", 1, 2), F.lit("")))
     ranked = positions(
         last,
         group_cols=[],
-        block_cols=["last_date"],
-        block_order=[F.col("last_date").desc_nulls_last()],
+        block_cols=["last_date", "range"],
+        block_order=[F.col("last_date").desc_nulls_last(), F.col("range").asc()],
         order_cols=["ticker"],
         out_col="rank",
     )

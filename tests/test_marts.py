@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from conftest import assert_same_rows
+from pyspark.sql import functions as F
 
 from marketlake.functions import labels
 from marketlake.operators import marts, serving
@@ -98,6 +100,25 @@ def test_ticker_queries(performance):
     assert [(r["rank"], r.date_key, r.ticker) for r in newest] == [(1, D2, "AB"), (2, D2, "AB")]
 
 
+def test_tickers_of_one_date_are_ranked_in_many_tasks(spark):
+    tickers = [a + b + c for a in "AZaé\uffee\U0001f600" for b in ["", "B", "-"] for c in ["", "C", "é"]]
+    tickers = sorted({*tickers, ""}, key=lambda t: t.encode())
+    rows = [(t, D2) for t in tickers] + [(t, D1) for t in tickers] + [(None, D2), ("A0", D1)]
+    ranked = serving.ticker_list(spark.createDataFrame(rows, "ticker string, date_key date"))
+    expected = [(t, D2, i) for i, t in enumerate([None, *tickers], 1)] + [("A0", D1, len(tickers) + 2)]
+    assert_same_rows(ranked.collect(), expected)
+    # Planned like a list too large to broadcast.
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        tasks = Counter(r.task for r in ranked.select("rank", F.spark_partition_id().alias("task")).collect())
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert max(tasks.values()) < len(expected) / 2
+
+
 def test_sentiment_distribution(spark):
     values = spark.createDataFrame([("AB", v) for v in (0.0, 0.1, 0.2, 0.3, 5.0)] + [("CD", 0.7), ("CD", None)], "ticker string, avg_sentiment_score double")
     expected = [("AB", 5, 0.1, 0.2, 0.3, 0.0, 0.3, 1), ("CD", 1, 0.7, 0.7, 0.7, 0.7, 0.7, 0)]
