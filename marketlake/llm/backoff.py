@@ -1,13 +1,14 @@
-"""How likely a text is under a Katz backoff model of word pairs.
+"""How likely a text is under a Katz backoff model of word sequences.
 
-A word that followed the one before it in training gets its pair's count, discounted by
-the Good-Turing rule. What the discounts free for a context is shared out over all other
-words in proportion to how likely they are alone; the share is weighted so that the
-probabilities of all words after a context add up to 1. Words never seen in training are
-one further word, whose probability is what the discounts on single words free.
+A word that followed the words before it in training gets the count of that sequence,
+discounted by the Good-Turing rule. What the discounts free for a context is shared out
+over all other words in proportion to how likely they are after a context one word
+shorter, and so on down to single words; the share is weighted so that the probabilities
+of all words after a context add up to 1. Words never seen in training are one further
+word, whose probability is what the discounts on single words free.
 
 The corpus is cut into segments of some megabytes. Each segment lists its distinct words
-and pairs; the lists meet in tables partitioned by a hash, where counts are added over all
+and sequences; the lists meet in tables partitioned by a hash, where counts are added over all
 segments, and every segment gets the totals of its own list back in the order it asked.
 So a common word costs one entry per segment, not one per use, and no task needs the
 whole vocabulary.
@@ -32,6 +33,8 @@ from marketlake.llm.toxicity import held_out
 from marketlake.llm.words import hash_spans, mix, split_words, text_slices
 from marketlake.sources.tables import materialize, new_output_folder
 
+#: Words in the longest sequences that count.
+ORDER = 3
 #: Text in a segment, and entries in one part of a table, about.
 SEGMENT_BYTES = 4 << 20
 PART_KEYS = 1 << 18
@@ -98,6 +101,17 @@ class Words(NamedTuple):
         return np.where(counts > 0, self.discounts.apply(counts) / max(self.total, 1), self.unseen)
 
 
+class Grams(NamedTuple):
+    """Distinct sequences of n words in a segment: their sorted keys and a token that each
+    ends at; for every token the sequence that ends there (-1: none) and, among those of
+    n - 1 words, its context."""
+
+    keys: np.ndarray
+    token: np.ndarray
+    of_token: np.ndarray
+    context: np.ndarray
+
+
 class Segment:
     """A row of the segment table as arrays. Tokens index ``words``."""
 
@@ -108,16 +122,23 @@ class Segment:
         self.text = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self.training = ~self.held_out[self.text]
 
-    def word_counts(self) -> np.ndarray:
-        return np.bincount(self.tokens[self.training], minlength=len(self.words)).astype("<u4")
-
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct pairs: sorted keys, context and word of each; and the pair of each token."""
-        context = np.roll(self.tokens, 1)
-        context[np.cumsum(self.lengths) - self.lengths] = np.searchsorted(self.words, END)
-        keys = mix(self.words[context] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.tokens])
-        keys, first, of_token = np.unique(keys, return_index=True, return_inverse=True)
-        return keys, context[first], self.tokens[first], of_token
+    def grams(self, order: int) -> list[Grams]:
+        """Sequences of one word, of two, and so on up to ``order``. The mark before a
+        text counts as a word; sequences don't reach beyond it."""
+        start = np.cumsum(self.lengths) - self.lengths
+        place = np.arange(len(self.tokens)) - start[self.text]
+        before = np.roll(self.tokens, 1)
+        before[start] = np.searchsorted(self.words, END)
+        found = [Grams(self.words, np.zeros(0, np.int64), self.tokens, before)]
+        for n in range(2, order + 1):
+            at = np.flatnonzero(place >= n - 2)
+            keys = mix(found[-1].keys[before[at]] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.tokens[at]])
+            keys, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
+            of_token = np.full(len(self.tokens), -1)
+            of_token[at] = inverse
+            found.append(Grams(keys, at[first], of_token, before))
+            before = np.roll(of_token, 1)
+        return found
 
 
 def _segments(docs: DataFrame) -> DataFrame:
@@ -155,11 +176,12 @@ def _per_segment(rows: DataFrame, fn: Callable[[dict], Iterator[dict]], schema:
     return rows.mapInArrow(run, schema)
 
 
-def _entries(segment: int, keys: np.ndarray, values: np.ndarray, parts: int) -> Iterator[dict]:
-    """Sorted keys with their values, cut into the parts of a table."""
+def _entries(segment: int, keys: np.ndarray, values: np.ndarray, start: int, end: int) -> Iterator[dict]:
+    """Sorted keys with their values, cut into the parts of a table from ``start`` to ``end``."""
+    parts = end - start
     edges = np.searchsorted(keys, (np.arange(1, parts, dtype=object) * (1 << 64) // parts).astype(np.uint64)) if parts > 1 else []
     edges = [0, *edges, len(keys)]
-    for part, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
+    for part, (a, b) in enumerate(zip(edges, edges[1:], strict=False), start):
         if b > a:
             yield {"segment": segment, "part": part, "keys": pack(keys[a:b]), "values": pack(values[a:b])}
 
@@ -221,8 +243,9 @@ def _joined(answers: list[dict], column: str, kind: str) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *(unpack(a[column], kind) for a in answers)])
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
-    """Score ``docs`` (doc_id, text, held_out), learning from the rows not held out.
+def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
+    """Score ``docs`` (doc_id, text, held_out), learning from the rows not held out how
+    likely a word is after the ``order`` - 1 (at least one) before it.
 
     Returns per row doc_id, held_out, n_tokens (words and one end mark), n_known (those seen
     in training), train_tokens, base_score (log10 under a plain model of single words) and
@@ -237,45 +260,59 @@ def score_texts(docs: DataFrame) -> DataFrame:
     _segments(rows).write.bucketBy(spread, "segment").option("path", new_output_folder(spark, "segments")).saveAsTable(name)
     segments = spark.table(name)
     n_words, n_tokens = segments.agg(F.sum("n_words"), F.sum(F.length("tokens") / 4)).first()
-    word_parts, pair_parts = (int(n or 0) // PART_KEYS + 1 for n in (n_words, n_tokens))
+    # Sequences of each length have a range of parts of their own.
+    parts = np.cumsum([0, int(n_words or 0) // PART_KEYS + 1, *[int(n_tokens or 0) // PART_KEYS + 1] * (order - 1)]).tolist()
 
-    def words_asked(row: dict) -> Iterator[dict]:
+    def asked(row: dict) -> Iterator[dict]:
         own = Segment(row)
-        yield from _entries(own.number, own.words, own.word_counts(), word_parts)
+        for grams, start, end in zip(own.grams(order), parts, parts[1:], strict=False):
+            counts = np.bincount(grams.of_token[own.training & (grams.of_token >= 0)], minlength=len(grams.keys))
+            yield from _entries(own.number, grams.keys, counts.astype("<u4"), start, end)
 
-    def pairs_asked(row: dict) -> Iterator[dict]:
-        own = Segment(row)
-        keys, _, _, of_token = own.pairs()
-        counts = np.bincount(of_token[own.training], minlength=len(keys)).astype("<u4")
-        yield from _entries(own.number, keys, counts, pair_parts)
+    counted = _count(_per_segment(segments, asked, ENTRIES))
+    tallies = [_tally(counted.where(F.col("part").between(a, b - 1))) for a, b in zip(parts, parts[1:], strict=False)]
+    *tally, distinct, total = tallies[0]
+    model = Words.learn(total, distinct, tally)
+    discounts = [Discounts.good_turing(t[: DISCOUNTED + 1]) for t in tallies]
 
-    word_counts = _count(_per_segment(segments, words_asked, ENTRIES))
-    pair_counts = _count(_per_segment(segments, pairs_asked, ENTRIES))
-    *tally, distinct, total = _tally(word_counts)
-    model, pair_discounts = Words.learn(total, distinct, tally), Discounts.good_turing(_tally(pair_counts)[: DISCOUNTED + 1])
+    def split(values: np.ndarray, levels: list[Grams]) -> list[np.ndarray]:
+        return np.split(values, np.cumsum([len(grams.keys) for grams in levels])[:-1])
 
     def contexts_asked(row: dict) -> Iterator[dict]:
-        own, (_, context, word, _) = (s := Segment(row)), s.pairs()
-        counts, pairs = _joined(row["words_found"], "totals", "<u4"), _joined(row["pairs_found"], "totals", "<u4")
-        sizes = [len(a["totals"]) // 4 for a in row["pairs_found"]]
-        first = np.concatenate([np.unpackbits(np.frombuffer(a["first"], np.uint8), count=n) for a, n in zip(row["pairs_found"], sizes, strict=True)])
-        at = np.flatnonzero(first & (pairs > 0))
-        after = pair_discounts.apply(pairs[at]) / counts[context[at]]
-        sums = np.bincount(context[at], after, len(own.words)) + 1j * np.bincount(context[at], model.probability(counts[word[at]]), len(own.words))
-        yield from _entries(own.number, own.words, sums.astype("<c16"), word_parts)
-
-    found = segments.join(_answers(word_counts, "words_found", "totals"), "segment").join(_answers(pair_counts, "pairs_found", "totals", "first"), "segment")
+        own = Segment(row)
+        levels = own.grams(order)
+        counts = split(_joined(row["found"], "totals", "<u4"), levels)
+        bits = [np.unpackbits(np.frombuffer(a["first"], np.uint8), count=len(a["totals"]) // 4) for a in row["found"]]
+        first = split(np.concatenate(bits), levels)
+        for n in range(1, order):
+            shorter, grams = levels[n - 1], levels[n]
+            at = np.flatnonzero(first[n] & (counts[n] > 0))
+            token = grams.token[at]
+            context, lower = grams.context[token], counts[n - 1][shorter.of_token[token]]
+            after = discounts[n].apply(counts[n][at]) / counts[n - 1][context]
+            alone = model.probability(lower) if n == 1 else discounts[n - 1].apply(lower) / counts[n - 2][shorter.context[token]]
+            size = len(shorter.keys)
+            sums = np.bincount(context, after, size) + 1j * np.bincount(context, alone, size)
+            yield from _entries(own.number, shorter.keys, sums.astype("<c16"), parts[n - 1], parts[n])
+
+    found = segments.join(_answers(counted, "found", "totals", "first"), "segment")
     weights = _weigh(_per_segment(found, contexts_asked, ENTRIES))
 
     def score(row: dict) -> Iterator[dict]:
-        own, (_, context, word, of_token) = (s := Segment(row)), s.pairs()
-        counts, pairs = _joined(row["words_found"], "totals", "<u4"), _joined(row["pairs_found"], "totals", "<u4")
-        weight = np.where(counts > 0, _joined(row["weights_found"], "totals", "<f8"), 1.0)
-        seen = pair_discounts.apply(pairs) / np.maximum(counts[context], 1)
-        logs = np.log10(np.where(pairs > 0, seen, weight[context] * model.probability(counts[word])))
-        base = np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1)))
-        n = len(own.lengths)
-        sums = [np.bincount(own.text, x, n) for x in (counts[own.tokens] > 0, base[own.tokens], logs[of_token])]
+        own = Segment(row)
+        levels = own.grams(order)
+        counts = split(_joined(row["found"], "totals", "<u4"), levels)
+        weight = split(_joined(row["weights_found"], "totals", "<f8"), levels[:-1])
+        likely = model.probability(counts[0])[own.tokens]
+        for n in range(1, order):
+            at = np.flatnonzero(levels[n].of_token >= 0)
+            context, times = levels[n].context[at], counts[n][levels[n].of_token[at]]
+            known = counts[n - 1][context]
+            less = np.where(known > 0, weight[n - 1][context], 1.0) * likely[at]
+            likely[at] = np.where(times > 0, discounts[n].apply(times) / np.maximum(known, 1), less)
+        base = np.log10((counts[0] + 0.5) / (total + 0.5 * (distinct + 1)))
+        n_texts = len(own.lengths)
+        sums = [np.bincount(own.text, x, n_texts) for x in (counts[0][own.tokens] > 0, base[own.tokens], np.log10(likely))]
         for key, held, length, known, plain, full in zip(own.keys, own.held_out.tolist(), own.lengths.tolist(), *(x.tolist() for x in sums), strict=True):
             yield {"doc_id": key, "held_out": held, "n_tokens": length, "n_known": int(known), "train_tokens": total, "base_score": plain, "score": full}
 

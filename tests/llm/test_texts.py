@@ -108,7 +108,7 @@ def test_toxicity_is_learned_from_document_labels(spark, nothing):
 
 def test_backoff_scores_match_a_plain_model_and_add_up(spark, docs, texts, nothing):
     held = {i for i in range(len(texts)) if i % 4 == 1}
-    found = {r.doc_id: r for r in backoff.score_texts(docs.withColumn("held_out", docs.doc_id % 4 == 1)).collect()}
+    found = {r.doc_id: r for r in backoff.score_texts(docs.withColumn("held_out", docs.doc_id % 4 == 1), order=2).collect()}
     tokens = [[*(t or "").encode().lower().split(), None] for t in texts]
     single = Counter(w for i, t in enumerate(tokens) if i not in held for w in t)
     pairs = Counter(p for i, t in enumerate(tokens) if i not in held for p in zip([None, *t], t, strict=False))
@@ -134,6 +134,34 @@ def test_backoff_scores_match_a_plain_model_and_add_up(spark, docs, texts, nothi
     assert backoff.score_texts(nothing.selectExpr("doc_id", "text", "true AS held_out")).count() == 0
 
 
+def test_backoff_counts_longer_contexts(spark):
+    rng = random.Random(11)
+    texts = [" ".join(rng.choices("abcde", [8, 4, 2, 1, 1], k=rng.randint(0, 30))) for _ in range(80)] + ["a new b a", "a b c d e"]
+    rows = [(i, t, i % 4 == 1 or i >= 80) for i, t in enumerate(texts)]
+    found = {r.doc_id: r.score for r in backoff.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), order=4).collect()}
+    tokens = [[None, *t.split(), None] for t in texts]
+    counts = [Counter(tuple(t[i - n + 1 : i + 1]) for t, (_, _, held) in zip(tokens, rows, strict=True) if not held for i in range(max(1, n - 1), len(t))) for n in range(1, 5)]
+    tallies = [[sum(c == r for c in level.values()) for r in range(1, backoff.DISCOUNTED + 2)] for level in counts]
+    model = backoff.Words.learn(sum(counts[0].values()), len(counts[0]), tallies[0])
+    kept = [backoff.Discounts.good_turing(t) for t in tallies]
+
+    def probability(*gram):
+        n, context = len(gram), gram[:-1]
+        if n == 1:
+            return float(model.probability(np.array([counts[0][gram]]))[0])
+        if gram in counts[n - 1]:
+            return float(kept[n - 1].apply(np.array([counts[n - 1][gram]]))[0]) / counts[n - 2][context]
+        followers = [g for g in counts[n - 1] if g[:-1] == context]
+        freed = 1 - sum(probability(*g) for g in followers)
+        return probability(*gram[1:]) * freed / (1 - sum(probability(*g[1:]) for g in followers))
+
+    for context in [(None,), ("a", "b"), (None, "a", "b"), ("a", "a", "b"), ("e", "e", "e")]:
+        assert math.isclose(sum(probability(*context, w) for w in [*"abcde", None, "never seen"]), 1, rel_tol=1e-9)
+    for i, t in enumerate(tokens):
+        expected = sum(math.log10(probability(*t[max(0, j - 3) : j + 1])) for j in range(1, len(t)))
+        assert math.isclose(found[i], expected, rel_tol=1e-7)
+
+
 def test_byte_level_bpe_equals_the_library(docs, texts, nothing):
     file = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.load(file).transducer.ranks, special_tokens={})
