@@ -28,6 +28,9 @@ TOP = 2000
 #: Stands for a language that isn't known.
 NO_LANGUAGE = "und"
 
+#: So many of the commonest beginnings of windows are each counted in SPREAD tasks.
+COMMON, SPREAD = 256, 64
+
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _GAP = _BREAK | np.isin(np.arange(256), list(b" \t"))
 
@@ -75,11 +78,33 @@ def count_windows(docs: DataFrame, width: int = MAX_WORDS) -> DataFrame:
     return rows.mapInArrow(run, f"lang string, {', '.join(f'{n} string' for n in names)}, n long")
 
 
+def _spread_windows(docs: DataFrame, width: int, context: list[str], last: str) -> DataFrame:
+    """The windows of ``docs``, those with equal first words in one task. Only the commonest
+    beginnings are divided over SPREAD tasks (``share`` above 0). Which ones those are is
+    estimated from one text in a hundred; it decides where a window is counted, not how often."""
+    sample = count_windows(docs.where(F.pmod(F.xxhash64("text"), F.lit(100)) == 0), width)
+    common = sample.groupBy(*context).count().orderBy(F.desc("count"), *context).limit(COMMON).select(*context, F.lit(True).alias("common"))
+    windows = count_windows(docs, width).join(F.broadcast(common), context, "left")
+    share = F.when(F.col("common"), F.pmod(F.xxhash64(last), F.lit(SPREAD)) + 1).otherwise(0)
+    return windows.withColumn("share", share).repartition(*context, "share")
+
+
 def count_phrases(docs: DataFrame, width: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
     """All phrases of one to ``width`` words with ``min_count`` occurrences or more: lang,
-    words (an array, empty for the count of all words of a language) and n."""
+    words (an array, empty for the count of all words of a language) and n.
+
+    Most windows are too rare to be phrases. Where all windows with the same first words lie
+    together, rare last words give way to padding, so little is left for ROLLUP to sum.
+    """
     names = [f"w{i + 1}" for i in range(width)]
-    summed = count_windows(docs, width).rollup("lang", *names).agg(F.sum("n").alias("n"))
+    context, last = [*names[:-1], "lang"], names[-1]
+    summed = _spread_windows(docs, width, context, last).groupBy(*context, "share", last).agg(F.sum("n").alias("n"))
+    together = F.sum("n").over(Window.partitionBy(*context, "share"))
+    rare = {last: F.col("n") < min_count}
+    if width > 2:
+        rare[names[-2]] = (F.col("together") < min_count) & (F.col("share") == 0)
+    padded = summed.withColumn("together", together).withColumns({c: F.when(~r, F.col(c)).otherwise("") for c, r in rare.items()})
+    summed = padded.groupBy("lang", *names).agg(F.sum("n").alias("n")).rollup("lang", *names).agg(F.sum("n").alias("n"))
     words = F.filter(F.array(*names), lambda w: w.isNotNull())  # NULL: summed over
     whole = ~F.exists(words, lambda w: w == "") & F.col("lang").isNotNull()
     return summed.where((F.col("n") >= min_count) | F.col("w1").isNull()).select("lang", words.alias("words"), "n").where(whole)
