@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,47 +65,49 @@ def count_slice(texts: list[bytes], langs: pa.Array, width: int) -> tuple[pa.Arr
 
 
 def count_windows(docs: DataFrame, width: int = MAX_WORDS) -> DataFrame:
-    """Windows of ``docs`` (text, lang) as columns lang, w1, w2, ... and n, added up for
-    each slice of texts."""
-    names = [f"w{i + 1}" for i in range(width)]
+    """Windows of ``docs`` (text, lang), added up for each slice of texts: ``start``, all
+    words but the last one and then the language, ``last``, and n."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, limit=8 << 20):
             langs, columns, counts = count_slice(texts, part.column("lang"), width)
             for i in range(0, len(counts), 1 << 16):
-                yield pa.RecordBatch.from_arrays([c.slice(i, 1 << 16) for c in (langs, *columns, pa.array(counts))], ["lang", *names, "n"])
+                *start, last = (c.slice(i, 1 << 16) for c in columns)
+                start = pc.binary_join_element_wise(*start, langs.slice(i, 1 << 16), " ")
+                yield pa.RecordBatch.from_arrays([start, last, pa.array(counts[i : i + (1 << 16)])], ["start", "last", "n"])
 
     rows = docs.select("text", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
-    return rows.mapInArrow(run, f"lang string, {', '.join(f'{n} string' for n in names)}, n long")
+    return rows.mapInArrow(run, "start string, last string, n long")
 
 
-def _spread_windows(docs: DataFrame, width: int, context: list[str], last: str) -> DataFrame:
-    """The windows of ``docs``, those with equal first words in one task. Only the commonest
-    beginnings are divided over SPREAD tasks (``share`` above 0). Which ones those are is
+def _spread_windows(docs: DataFrame, width: int) -> DataFrame:
+    """The windows of ``docs``, those with an equal start in one task. Only the commonest
+    starts are divided over SPREAD tasks (``share`` above 0). Which ones those are is
     estimated from one text in a hundred; it decides where a window is counted, not how often."""
     sample = count_windows(docs.where(F.pmod(F.xxhash64("text"), F.lit(100)) == 0), width)
-    common = sample.groupBy(*context).count().orderBy(F.desc("count"), *context).limit(COMMON).select(*context, F.lit(True).alias("common"))
-    windows = count_windows(docs, width).join(F.broadcast(common), context, "left")
-    share = F.when(F.col("common"), F.pmod(F.xxhash64(last), F.lit(SPREAD)) + 1).otherwise(0)
-    return windows.withColumn("share", share).repartition(*context, "share")
+    common = sample.groupBy("start").count().orderBy(F.desc("count"), "start").limit(COMMON).select("start", F.lit(True).alias("common"))
+    windows = count_windows(docs, width).join(F.broadcast(common), "start", "left")
+    share = F.when(F.col("common"), F.pmod(F.xxhash64("last"), F.lit(SPREAD)) + 1).otherwise(0)
+    return windows.withColumn("share", share).repartition("start", "share")
 
 
 def count_phrases(docs: DataFrame, width: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
     """All phrases of one to ``width`` words with ``min_count`` occurrences or more: lang,
     words (an array, empty for the count of all words of a language) and n.
 
-    Most windows are too rare to be phrases. Where all windows with the same first words lie
-    together, rare last words give way to padding, so little is left for ROLLUP to sum.
+    Most windows are too rare to be phrases. Where all windows with the same start lie
+    together, rare words at their end give way to padding, so little is left for ROLLUP to sum.
     """
     names = [f"w{i + 1}" for i in range(width)]
-    context, last = [*names[:-1], "lang"], names[-1]
-    summed = _spread_windows(docs, width, context, last).groupBy(*context, "share", last).agg(F.sum("n").alias("n"))
-    together = F.sum("n").over(Window.partitionBy(*context, "share"))
-    rare = {last: F.col("n") < min_count}
+    summed = _spread_windows(docs, width).groupBy("start", "share", "last").agg(F.sum("n").alias("n"))
+    together = F.sum("n").over(Window.partitionBy("start", "share"))
+    summed = summed.withColumn("together", together).withColumn("start", F.split("start", " ", width))
+    words = {"lang": F.get("start", F.lit(width - 1))} | {n: F.get("start", F.lit(i)) for i, n in enumerate(names[:-1])}
+    words[names[-1]] = F.when(F.col("n") >= min_count, F.col("last")).otherwise("")
     if width > 2:
-        rare[names[-2]] = (F.col("together") < min_count) & (F.col("share") == 0)
-    padded = summed.withColumn("together", together).withColumns({c: F.when(~r, F.col(c)).otherwise("") for c, r in rare.items()})
-    summed = padded.groupBy("lang", *names).agg(F.sum("n").alias("n")).rollup("lang", *names).agg(F.sum("n").alias("n"))
+        words[names[-2]] = F.when((F.col("together") >= min_count) | (F.col("share") > 0), words[names[-2]]).otherwise("")
+    padded = summed.select(*(c.alias(n) for n, c in words.items()), "n").groupBy(*words).agg(F.sum("n").alias("n"))
+    summed = padded.rollup("lang", *names).agg(F.sum("n").alias("n"))
     words = F.filter(F.array(*names), lambda w: w.isNotNull())  # NULL: summed over
     whole = ~F.exists(words, lambda w: w == "") & F.col("lang").isNotNull()
     return summed.where((F.col("n") >= min_count) | F.col("w1").isNull()).select("lang", words.alias("words"), "n").where(whole)
