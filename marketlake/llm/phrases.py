@@ -66,29 +66,35 @@ def count_slice(texts: list[bytes], langs: pa.Array, width: int) -> tuple[pa.Arr
 
 def count_windows(docs: DataFrame, width: int = MAX_WORDS) -> DataFrame:
     """Windows of ``docs`` (text, lang), added up for each slice of texts: ``start``, all
-    words but the last one and then the language, ``last``, and n."""
+    words but the last one, ``last`` and, after a line break, the language, and n."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, limit=8 << 20):
             langs, columns, counts = count_slice(texts, part.column("lang"), width)
             for i in range(0, len(counts), 1 << 16):
-                *start, last = (c.slice(i, 1 << 16) for c in columns)
-                start = pc.binary_join_element_wise(*start, langs.slice(i, 1 << 16), " ")
-                yield pa.RecordBatch.from_arrays([start, last, pa.array(counts[i : i + (1 << 16)])], ["start", "last", "n"])
+                lang, *start, last = (c.slice(i, 1 << 16) for c in (langs, *columns))
+                joined = pc.binary_join_element_wise(*start, " "), pc.binary_join_element_wise(last, lang, "\n")
+                yield pa.RecordBatch.from_arrays([*joined, pa.array(counts[i : i + (1 << 16)])], ["start", "last", "n"])
 
     rows = docs.select("text", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
     return rows.mapInArrow(run, "start string, last string, n long")
 
 
 def _spread_windows(docs: DataFrame, width: int) -> DataFrame:
-    """The windows of ``docs``, those with an equal start in one task. Only the commonest
-    starts are divided over SPREAD tasks (``share`` above 0). Which ones those are is
-    estimated from one text in a hundred; it decides where a window is counted, not how often."""
+    """The windows of ``docs`` as start, last, lang and n, those with an equal start in one task.
+
+    The commonest starts get one of SPREAD numbers as a further word and so are divided
+    over as many tasks. Which ones those are is estimated from one text in a hundred; it
+    decides where a window is counted, never how often. Windows travel as one short text.
+    """
     sample = count_windows(docs.where(F.pmod(F.xxhash64("text"), F.lit(100)) == 0), width)
     common = sample.groupBy("start").count().orderBy(F.desc("count"), "start").limit(COMMON).select("start", F.lit(True).alias("common"))
-    windows = count_windows(docs, width).join(F.broadcast(common), "start", "left")
-    share = F.when(F.col("common"), F.pmod(F.xxhash64("last"), F.lit(SPREAD)) + 1).otherwise(0)
-    return windows.withColumn("share", share).repartition("start", "share")
+    share = F.when(F.col("common"), F.pmod(F.xxhash64("last"), F.lit(SPREAD)))
+    window = F.concat_ws("\n", F.concat_ws(" ", "start", share), "last").alias("window")
+    windows = count_windows(docs, width).join(F.broadcast(common), "start", "left").select(window, "n")
+    start, last = (F.split_part("window", F.lit("\n"), F.lit(i)) for i in (1, 2))
+    lang = F.substr("window", F.length(start) + F.length(last) + 3)
+    return windows.repartition(start).select(start.alias("start"), last.alias("last"), lang.alias("lang"), "n")
 
 
 def count_phrases(docs: DataFrame, width: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
@@ -99,13 +105,14 @@ def count_phrases(docs: DataFrame, width: int = MAX_WORDS, min_count: int = MIN_
     together, rare words at their end give way to padding, so little is left for ROLLUP to sum.
     """
     names = [f"w{i + 1}" for i in range(width)]
-    summed = _spread_windows(docs, width).groupBy("start", "share", "last").agg(F.sum("n").alias("n"))
-    together = F.sum("n").over(Window.partitionBy("start", "share"))
-    summed = summed.withColumn("together", together).withColumn("start", F.split("start", " ", width))
-    words = {"lang": F.get("start", F.lit(width - 1))} | {n: F.get("start", F.lit(i)) for i, n in enumerate(names[:-1])}
+    summed = _spread_windows(docs, width).groupBy("start", "last", "lang").agg(F.sum("n").alias("n"))
+    together = F.sum("n").over(Window.partitionBy("start", "lang"))
+    summed = summed.withColumn("together", together).withColumn("start", F.split("start", " "))
+    words = {"lang": F.col("lang")} | {n: F.get("start", F.lit(i)) for i, n in enumerate(names[:-1])}
     words[names[-1]] = F.when(F.col("n") >= min_count, F.col("last")).otherwise("")
     if width > 2:
-        words[names[-2]] = F.when((F.col("together") >= min_count) | (F.col("share") > 0), words[names[-2]]).otherwise("")
+        spread = F.size("start") == width
+        words[names[-2]] = F.when((F.col("together") >= min_count) | spread, words[names[-2]]).otherwise("")
     padded = summed.select(*(c.alias(n) for n, c in words.items()), "n").groupBy(*words).agg(F.sum("n").alias("n"))
     summed = padded.rollup("lang", *names).agg(F.sum("n").alias("n"))
     words = F.filter(F.array(*names), lambda w: w.isNotNull())  # NULL: summed over
