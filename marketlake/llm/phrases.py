@@ -9,6 +9,7 @@ ones; the text is never cut into phrases of each length.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -64,80 +65,67 @@ def count_slice(texts: list[bytes], langs: pa.Array, width: int) -> tuple[pa.Arr
     return langs.take(pa.array(owners)).cast(pa.string()), [spelt.take(pa.array(c[at])) for c in columns], counts
 
 
-def count_windows(docs: DataFrame, width: int = MAX_WORDS) -> DataFrame:
-    """Windows of ``docs`` (text, lang), added up for each slice of texts: ``start``, all
-    words but the last one, ``last`` and, after a line break, the language, and n."""
+def count_windows(docs: DataFrame, width: int = MAX_WORDS, common: tuple[str, ...] = ()) -> DataFrame:
+    """Windows of ``docs`` (text, lang), added up for each slice of texts, as ``window`` and n.
+
+    A window is one short text: all words but the last and the encoded language, joined by
+    spaces, then a line break and the last word. The part before the break is its start;
+    starts in ``common`` get one of SPREAD numbers as a further word.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, limit=8 << 20):
             langs, columns, counts = count_slice(texts, part.column("lang"), width)
             for i in range(0, len(counts), 1 << 16):
-                lang, *start, last = (c.slice(i, 1 << 16) for c in (langs, *columns))
-                joined = pc.binary_join_element_wise(*start, " "), pc.binary_join_element_wise(last, lang, "\n")
-                yield pa.RecordBatch.from_arrays([*joined, pa.array(counts[i : i + (1 << 16)])], ["start", "last", "n"])
-
-    rows = docs.select("text", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
-    return rows.mapInArrow(run, "start string, last string, n long")
+                lang, *words, last = (c.slice(i, 1 << 16) for c in (langs, *columns))
+                start = pc.binary_join_element_wise(*words, lang, " ")
+                if common:
+                    at = pc.is_in(start, pa.array(common, pa.string()))
+                    share = pa.array([f" {zlib.crc32(w.encode()) % SPREAD}" for w in last.filter(at).to_pylist()], pa.string())
+                    start = pc.binary_join_element_wise(start, pc.replace_with_mask(pa.array([""] * len(at)), at, share), "")
+                yield pa.RecordBatch.from_arrays([pc.binary_join_element_wise(start, last, "\n"), pa.array(counts[i : i + (1 << 16)])], ["window", "n"])
 
-
-def _spread_windows(docs: DataFrame, width: int) -> DataFrame:
-    """The windows of ``docs`` as start, last, lang and n, those with an equal start in one task.
-
-    The commonest starts get one of SPREAD numbers as a further word and so are divided
-    over as many tasks. Which ones those are is estimated from one text in a hundred; it
-    decides where a window is counted, never how often. Windows travel as one short text.
-    """
-    sample = count_windows(docs.where(F.pmod(F.xxhash64("text"), F.lit(100)) == 0), width)
-    common = sample.groupBy("start").count().orderBy(F.desc("count"), "start").limit(COMMON).select("start", F.lit(True).alias("common"))
-    share = F.when(F.col("common"), F.pmod(F.xxhash64("last"), F.lit(SPREAD)))
-    window = F.concat_ws("\n", F.concat_ws(" ", "start", share), "last").alias("window")
-    windows = count_windows(docs, width).join(F.broadcast(common), "start", "left").select(window, "n")
-    start, last = (F.split_part("window", F.lit("\n"), F.lit(i)) for i in (1, 2))
-    lang = F.substr("window", F.length(start) + F.length(last) + 3)
-    return windows.repartition(start).select(start.alias("start"), last.alias("last"), lang.alias("lang"), "n")
+    rows = docs.select("text", F.url_encode(F.coalesce("lang", F.lit(NO_LANGUAGE))).alias("lang"))
+    return rows.mapInArrow(run, "window string, n long")
 
 
 def count_phrases(docs: DataFrame, width: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
     """All phrases of one to ``width`` words with ``min_count`` occurrences or more: lang,
     words (an array, empty for the count of all words of a language) and n.
 
-    Most windows are too rare to be phrases. Where all windows with the same start lie
-    together, rare words at their end give way to padding, so little is left for ROLLUP to sum.
+    Most windows are too rare to be phrases. All windows with the same start lie together,
+    so rare words at their end can give way to padding, and little is left for ROLLUP to sum.
+    Only the commonest starts are divided over SPREAD tasks. Which ones those are is
+    estimated from one text in a hundred; it decides where a window is counted, not how often.
     """
     names = [f"w{i + 1}" for i in range(width)]
-    summed = _spread_windows(docs, width).groupBy("start", "last", "lang").agg(F.sum("n").alias("n"))
-    together = F.sum("n").over(Window.partitionBy("start", "lang"))
-    summed = summed.withColumn("together", together).withColumn("start", F.split("start", " "))
-    words = {"lang": F.col("lang")} | {n: F.get("start", F.lit(i)) for i, n in enumerate(names[:-1])}
-    words[names[-1]] = F.when(F.col("n") >= min_count, F.col("last")).otherwise("")
+    start, last = (F.substring_index("window", "\n", i) for i in (1, -1))
+    sample = count_windows(docs.where(F.pmod(F.xxhash64("text"), F.lit(100)) == 0), width).groupBy(start.alias("start")).count()
+    common = tuple(r["start"] for r in sample.orderBy(F.desc("count"), "start").limit(COMMON).collect())
+
+    windows = count_windows(docs, width, common).repartition(start).select(start.alias("start"), last.alias("last"), "n")
+    by_start = Window.partitionBy(F.xxhash64("start"), "start")  # numbers sort faster than texts
+    by_window = Window.partitionBy(F.xxhash64("start"), "start", "last")
+    sums = windows.select(F.split("start", " ").alias("start"), "last", "n", F.sum("n").over(by_window).alias("same"), F.sum("n").over(by_start).alias("together"))
+    words = {"lang": F.get("start", F.lit(width - 1))} | {n: F.get("start", F.lit(i)) for i, n in enumerate(names[:-1])}
+    words[names[-1]] = F.when(F.col("same") >= min_count, F.col("last")).otherwise("")
     if width > 2:
-        spread = F.size("start") == width
+        spread = F.size("start") > width
         words[names[-2]] = F.when((F.col("together") >= min_count) | spread, words[names[-2]]).otherwise("")
-    padded = summed.select(*(c.alias(n) for n, c in words.items()), "n").groupBy(*words).agg(F.sum("n").alias("n"))
+    padded = sums.select(*(c.alias(n) for n, c in words.items()), "n").groupBy(*words).agg(F.sum("n").alias("n"))
     summed = padded.rollup("lang", *names).agg(F.sum("n").alias("n"))
     words = F.filter(F.array(*names), lambda w: w.isNotNull())  # NULL: summed over
     whole = ~F.exists(words, lambda w: w == "") & F.col("lang").isNotNull()
-    return summed.where((F.col("n") >= min_count) | F.col("w1").isNull()).select("lang", words.alias("words"), "n").where(whole)
-
-
-def mine_phrases(
-    docs: DataFrame, width: int = MAX_WORDS, min_count: int = MIN_COUNT, covered_percent: int = COVERED_PERCENT, top: int = TOP
-) -> DataFrame:
-    """The phrases of two to ``width`` words of each language whose words belong together most.
+    frequent = summed.where((F.col("n") >= min_count) | F.col("w1").isNull()).where(whole)
+    return frequent.select(F.url_decode("lang").alias("lang"), words.alias("words"), "n")
 
-    A phrase with ``a`` occurrences is cut in two where its parts explain it best: its
-    score is the least 1,000,000 * a * a / (l * r), rounded down, with ``l`` and ``r`` the
-    occurrences of the parts. Phrases of which a longer one has ``covered_percent`` or more
-    are left out. Returns lang, rank, phrase, a, l, r, n (all words of the language) and
-    score for the ``top`` of each language.
 
-    Letter case of A-Z doesn't count, and no phrase reaches across punctuation or a line
-    break. NULL texts have no words, and repeated rows count as often as they occur.
-    """
-    found = materialize(count_phrases(docs, width, min_count), "phrases")
+def score_phrases(counts: DataFrame, covered_percent: int = COVERED_PERCENT, top: int = TOP) -> DataFrame:
+    """The phrases of each language whose words belong together most, from ``counts`` as
+    count_phrases() gives them; see mine_phrases()."""
     text = F.concat_ws(" ", "words")
-    counts = found.where("size(words) > 0").select("lang", text.alias("phrase"), "words", "n")
-    phrases = counts.where("size(words) > 1").withColumnRenamed("n", "a")
+    known = counts.where("size(words) > 0").select("lang", text.alias("phrase"), "words", "n")
+    phrases = known.where("size(words) > 1").withColumnRenamed("n", "a")
 
     inner = F.expr(
         "flatten(transform(sequence(2, size(words) - 1), k -> transform(sequence(1, size(words) - k + 1), i -> array_join(slice(words, i, k), ' '))))"
@@ -150,7 +138,7 @@ def mine_phrases(
 
     cut = F.expr("transform(sequence(1, size(words) - 1), k -> struct(k, array_join(slice(words, 1, k), ' ') AS left, array_join(slice(words, k + 1, size(words)), ' ') AS right))")
     cuts = open_.select("lang", "phrase", "a", F.inline(cut))
-    part = counts.select("lang", "phrase", "n")
+    part = known.select("lang", "phrase", "n")
     cuts = cuts.join(part.toDF("lang", "left", "l"), ["lang", "left"]).join(part.toDF("lang", "right", "r"), ["lang", "right"])
     score = F.expr(  # exact: the products pass 64 bits
         "(cast(a AS decimal(15, 0)) * cast(a AS decimal(15, 0)) * 1000000BD) div (cast(l AS decimal(18, 0)) * cast(r AS decimal(18, 0)))"
@@ -158,11 +146,28 @@ def mine_phrases(
     best = cuts.withColumn("score", score).groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return ranked.join(found.where("size(words) = 0").select("lang", "n"), "lang").select(
+    return ranked.join(counts.where("size(words) = 0").select("lang", "n"), "lang").select(
         "lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"
     )
 
 
+def mine_phrases(
+    docs: DataFrame, width: int = MAX_WORDS, min_count: int = MIN_COUNT, covered_percent: int = COVERED_PERCENT, top: int = TOP
+) -> DataFrame:
+    """The phrases of two to ``width`` words of each language whose words belong together most.
+
+    A phrase with ``a`` occurrences is cut in two where its parts explain it best: its
+    score is the least 1,000,000 * a * a / (l * r), rounded down, with ``l`` and ``r`` the
+    occurrences of the parts. Phrases of which a longer one has ``covered_percent`` or more
+    are left out. Returns lang, rank, phrase, a, l, r, n (all words of the language) and
+    score for the ``top`` of each language.
+
+    Letter case of A-Z doesn't count, and no phrase reaches across punctuation or a line
+    break. NULL texts have no words, and repeated rows count as often as they occur.
+    """
+    return score_phrases(materialize(count_phrases(docs, width, min_count), "phrases"), covered_percent, top)
+
+
 def phrase_report(spark: SparkSession, folder: str) -> DataFrame:
     """The strongest phrases of each language among the documents in ``folder``."""
     return mine_phrases(spark.read.parquet(f"{folder}/documents.parquet"))
