@@ -32,6 +32,8 @@ NO_LANGUAGE = "und"
 
 #: So many of the commonest beginnings of windows are each counted in SPREAD tasks.
 COMMON, SPREAD = 256, 64
+#: Windows looked at together when rare words are replaced.
+PADDED_ROWS = 1 << 18
 
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _GAP = _BREAK | np.isin(np.arange(256), list(b" \t"))
@@ -49,7 +51,7 @@ def count_slice(texts: list[bytes], langs: pa.Array, width: int) -> tuple[pa.Arr
     langs = langs.dictionary_encode()
     begins = np.cumsum([0, *(len(t) + 1 for t in texts[:-1]), 0][: len(texts)])
     key = langs.indices.to_numpy()[np.searchsorted(begins, starts, side="right") - 1].astype(np.int64)
-    part = np.cumsum(_BREAK[data])[starts]  # equal for words with no break between them
+    part = np.cumsum(_BREAK[data], dtype=np.int32)[starts]  # equal for words with no break between them
     size, base = max(1, len(langs.dictionary)), len(words.dictionary) + 1
     codes = np.concatenate([words.indices.to_numpy() + 1, np.zeros(width, np.int32)]).astype(np.int64)
     part = np.concatenate([part, np.full(width, -1)])
@@ -74,7 +76,7 @@ def count_windows(docs: DataFrame, width: int = MAX_WORDS, common: tuple[str, ..
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in text_slices(batches, limit=8 << 20):
+        for part, texts in text_slices(batches):
             langs, columns, counts = count_slice(texts, part.column("lang"), width)
             for i in range(0, len(counts), 1 << 16):
                 lang, *words, last = (c.slice(i, 1 << 16) for c in (langs, *columns))
@@ -89,6 +91,28 @@ def count_windows(docs: DataFrame, width: int = MAX_WORDS, common: tuple[str, ..
     return rows.mapInArrow(run, "window string, n long")
 
 
+def pad_rare_words(windows: pa.Table, width: int, min_count: int) -> pa.Table:
+    """Replace words that end no phrase of ``min_count`` occurrences by padding, and add up
+    what becomes equal. ``windows`` (window, n) holds all windows of each start in it, but for
+    numbered starts, of which only the last word may be replaced."""
+    rows = windows.group_by("window", use_threads=False).aggregate([("n", "sum")])
+    parts, n = pc.split_pattern(rows["window"].combine_chunks(), "\n", max_splits=1), rows["n_sum"].to_numpy()
+    starts, last = pc.list_element(parts, 0).dictionary_encode(), pc.list_element(parts, 1)
+    start, often = starts.indices.to_numpy(), n >= min_count
+    total, kept = (np.bincount(start[rows], n[rows], len(starts.dictionary)).astype(np.int64) for rows in (slice(None), often))
+    fields = pc.split_pattern(starts.dictionary, " ")
+    *words, lang = (pc.list_element(fields, i) for i in range(width))
+    if width > 2:
+        rare = (total < min_count) & (pc.list_value_length(fields).to_numpy() == width)
+        words[-1] = pc.if_else(pa.array(rare), "", words[-1])
+    rest = np.flatnonzero(total - kept)
+    at = pa.array(np.concatenate([start[often], rest]))
+    words = [*(w.take(at) for w in words), pa.concat_arrays([last.filter(pa.array(often)), pa.array([""] * len(rest), pa.string())])]
+    names = ["lang", *(f"w{i + 1}" for i in range(width))]
+    padded = pa.table([lang.take(at), *words, pa.array(np.concatenate([n[often], (total - kept)[rest]]))], [*names, "n"])
+    return padded.group_by(names, use_threads=False).aggregate([("n", "sum")]).select([*names, "n_sum"]).rename_columns([*names, "n"])
+
+
 def count_phrases(docs: DataFrame, width: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
     """All phrases of one to ``width`` words with ``min_count`` occurrences or more: lang,
     words (an array, empty for the count of all words of a language) and n.
@@ -99,20 +123,29 @@ def count_phrases(docs: DataFrame, width: int = MAX_WORDS, min_count: int = MIN_
     estimated from one text in a hundred; it decides where a window is counted, not how often.
     """
     names = [f"w{i + 1}" for i in range(width)]
-    start, last = (F.substring_index("window", "\n", i) for i in (1, -1))
+    start = F.substring_index("window", "\n", 1)
     sample = count_windows(docs.where(F.pmod(F.xxhash64("text"), F.lit(100)) == 0), width).groupBy(start.alias("start")).count()
     common = tuple(r["start"] for r in sample.orderBy(F.desc("count"), "start").limit(COMMON).collect())
 
-    windows = count_windows(docs, width, common).repartition(start).select(start.alias("start"), last.alias("last"), "n")
-    by_start = Window.partitionBy(F.xxhash64("start"), "start")  # numbers sort faster than texts
-    by_window = Window.partitionBy(F.xxhash64("start"), "start", "last")
-    sums = windows.select(F.split("start", " ").alias("start"), "last", "n", F.sum("n").over(by_window).alias("same"), F.sum("n").over(by_start).alias("together"))
-    words = {"lang": F.get("start", F.lit(width - 1))} | {n: F.get("start", F.lit(i)) for i, n in enumerate(names[:-1])}
-    words[names[-1]] = F.when(F.col("same") >= min_count, F.col("last")).otherwise("")
-    if width > 2:
-        spread = F.size("start") > width
-        words[names[-2]] = F.when((F.col("together") >= min_count) | spread, words[names[-2]]).otherwise("")
-    padded = sums.select(*(c.alias(n) for n, c in words.items()), "n").groupBy(*words).agg(F.sum("n").alias("n"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for batch in batches:
+            held.append(batch)
+            n_held += batch.num_rows
+            if n_held >= PADDED_ROWS:
+                table = pa.Table.from_batches(held)
+                place = table["place"].to_numpy()
+                whole = int(np.flatnonzero(place == place[-1])[0])  # the last start may go on
+                if whole:
+                    yield from pad_rare_words(table.slice(0, whole), width, min_count).to_batches()
+                open_ = table.slice(whole).group_by(["window", "place"], use_threads=False).aggregate([("n", "sum")])
+                open_ = open_.select(["window", "n_sum", "place"]).rename_columns(["window", "n", "place"])
+                held, n_held = open_.to_batches(), 0
+        if held:
+            yield from pad_rare_words(pa.Table.from_batches(held), width, min_count).to_batches()
+
+    together = count_windows(docs, width, common).repartition(start).withColumn("place", F.xxhash64(start)).sortWithinPartitions("place")
+    padded = together.mapInArrow(run, f"lang string, {', '.join(f'{n} string' for n in names)}, n long").groupBy("lang", *names).agg(F.sum("n").alias("n"))
     summed = padded.rollup("lang", *names).agg(F.sum("n").alias("n"))
     words = F.filter(F.array(*names), lambda w: w.isNotNull())  # NULL: summed over
     whole = ~F.exists(words, lambda w: w == "") & F.col("lang").isNotNull()
