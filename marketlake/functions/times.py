@@ -68,3 +68,9 @@ def epoch_ms_to_utc_date(c: Column) -> Column:
 def midnight(d: Column) -> Column:
     """Midnight of a date as a timestamp without time zone."""
     return d.cast("timestamp_ntz")
+
+
+def epoch_ms_to_ntz(c: Column) -> Column:
+    """UTC time of epoch milliseconds as a timestamp without time zone."""
+    seconds = (c.cast("decimal(18,0)") / F.lit(1000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.operators import cleaning, dimensions, marts, merge, quality, serving, studies
+from marketlake.functions.times import parse_published
+from marketlake.operators import cleaning, dimensions, marts, merge, periods, quality, serving, studies, timelines
 from marketlake.operators.identity import assign_identity
 from marketlake.operators.models import incremental_articles
 from marketlake.plans.warehouse import DEFAULT_RUN_DATE, Warehouse, warehouse_from_folder
-from marketlake.sources.tables import materialize, read_feed
+from marketlake.sources.tables import materialize, new_output_folder, read_feed
 
 DIMENSION_COLUMNS = {
     "fama_classification": ["fama_id", "fama_industry", "fama_sector"],
@@ -275,6 +276,44 @@ def topic_industry_impact(spark: SparkSession, folder: str) -> DataFrame:
     return studies.topic_industry_impact(news, w.dim_ohlc, w.dim_company, w.dim_industry)
 
 
+# -- histories of single tickers ---------------------------------------------
+def _dated_articles(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    articles = _current_articles(spark, folder, ["time_published", "ticker_sentiment", *columns])
+    return articles.select("title", parse_published(F.col("time_published")).alias("published_at"), "ticker_sentiment", *columns)
+
+
+def price_around_news(spark: SparkSession, folder: str) -> DataFrame:
+    """The last price before and the first after every article, for each ticker it names."""
+    bars = merge.backfill_bars(read_feed(spark, folder, "bar_feed"))
+    return timelines.price_around_news(_dated_articles(spark, folder), bars)
+
+
+def news_bursts(
+    spark: SparkSession, folder: str, gap_minutes: int = timelines.BURST_GAP_MINUTES, least: int = timelines.BURST_ARTICLES
+) -> DataFrame:
+    """Runs of articles about a ticker that follow each other closely."""
+    return timelines.news_bursts(_dated_articles(spark, folder, "source"), gap_minutes, least)
+
+
+def price_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fall of a ticker's price from a high until it is regained."""
+    return timelines.price_drawdowns(merge.backfill_bars(read_feed(spark, folder, "bar_feed")))
+
+
+def tickers_traded_by_period(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Different tickers traded per month, quarter and year, by industry, sector and in total.
+
+    The daily summaries are stored under ``out``; any other period can be counted from them
+    with :func:`marketlake.operators.periods.tickers_by_period`.
+    """
+    w = warehouse_from_folder(spark, folder)
+    traded = marts.daily_stock_performance(w.dim_ohlc, w.dim_company, by_trade_date=True)
+    sketches = periods.daily_ticker_sketches(traded, w.dim_industry)
+    path = out or new_output_folder(spark, "ticker-sketches")
+    sketches.write.mode("overwrite").parquet(path)
+    return periods.tickers_by_period(spark.read.schema(sketches.schema).parquet(path))
+
+
 # -- serving ----------------------------------------------------------------
 def latest_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return serving.latest_rows(_model(spark, folder, "daily_stock_performance"), n)

@@ -459,10 +459,10 @@ def feeds_from_payloads(payload_rows: DataFrame) -> Feeds:
     Within a day, each file is one request batch, numbered in file-name order,
     and its records keep their array position as ``seq``.
     """
-    newest = payloads.newest_versions(payload_rows)
-    numbered = newest.withColumn(
-        "batch", F.dense_rank().over(Window.partitionBy("feed", "load_date").orderBy("file_name")).cast("int")
-    )
+    names = ["feed", "load_date", "file_name"]
+    number = F.row_number().over(Window.partitionBy("feed", "load_date").orderBy("file_name"))
+    batches = payload_rows.select(*names).distinct().withColumn("batch", number)  # names alone, not the files' text
+    numbered = payloads.newest_versions(payload_rows).join(batches, names)
     keep = ["load_date", "batch"]
     listings = payloads.parse_listings(numbered, keep=keep).select(*schemas.LISTING_FEED.fieldNames())
     markets = payloads.parse_markets(numbered, keep=keep)

@@ -21,7 +21,9 @@ from test_merges import D1, D2, D3, _bars
 
 def test_rows_landed_in_a_later_year_reach_the_models(spark, tiny, tmp_path):
     folder = str(tmp_path / "feeds")
-    shutil.copytree(tiny, folder, ignore=lambda d, names: [n for n in names if n == "bar_feed.parquet"])
+    os.mkdir(folder)
+    for name in ("listing_feed", "market_feed", "news_feed"):  # contents only: the source may be read-only
+        shutil.copyfile(os.path.join(tiny, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     bars = spark.read.schema(schemas.BAR_FEED).parquet(os.path.join(tiny, "bar_feed.parquet"))
     bars.withColumn("load_date", F.date_add("load_date", 365)).write.parquet(os.path.join(folder, "bar_feed.parquet"))
     keys = bars.select("T", "t_time").distinct().count()
