@@ -20,8 +20,8 @@ from marketlake.sources.tables import materialize
 #: Items and payload bytes in a block at most, about.
 BLOCK_ITEMS = 1024
 BLOCK_BYTES = 32 << 20
-#: Items compared in one task, about, where cells are small.
-TASK_ITEMS = 8192
+#: Items and payload bytes compared in one task, about, where cells are small.
+TASK_ITEMS, TASK_BYTES = 2048, 64 << 20
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -73,7 +73,8 @@ def link_cells(items: DataFrame, linked: Callable[[list[bytes]], np.ndarray]) ->
         "cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
         "block", "id", "weight", "payload", (F.col("blocks") == 1).alias("whole"),
     )
-    tasks = max(1, -(-items.count() // TASK_ITEMS))
+    n_items, n_bytes = items.agg(F.count("*"), F.coalesce(F.sum(F.length("payload")), F.lit(0))).first()
+    tasks = 1 + max(n_items // TASK_ITEMS, n_bytes // TASK_BYTES)
     task = F.when(F.col("whole"), F.pmod(F.xxhash64("cell"), F.lit(tasks))).otherwise(F.xxhash64("cell", "low", "high"))
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:

@@ -7,6 +7,10 @@ trie: similar documents share long prefixes and stand side by side. Neighbours a
 at their longest common prefix, and ever shorter ones are allowed until a pair at the
 similarity wanted is found by some tree with the target probability. All documents that
 candidates connect are then compared exactly.
+
+A few trees find nearly all groups. The rest of the forest is told which group a document is
+in and reports only neighbours from different ones, so a large group of copies doesn't come
+out of every tree again.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.links import link_groups
+from marketlake.llm.links import connected_components, link_groups
 from marketlake.llm.words import Words, mix, ngrams, split_words, text_slices
 from marketlake.sources.tables import materialize
 
@@ -26,6 +30,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Trees of the forest, and MinHash values in a tree's strings.
 TREES, DEPTH = 24, 8
+#: Trees searched first; the others then only look for links between the groups found.
+FIRST_TREES = 4
 #: Chance that a pair of the wanted similarity meets in some tree.
 RECALL = 0.999
 
@@ -105,8 +111,8 @@ def _signatures(docs: DataFrame) -> DataFrame:
 
 def _neighbours(rows: DataFrame, prefix: int) -> DataFrame:
     """Pairs (a, b) of ids that stand side by side in a tree, or with one between them that
-    is unlike both, share a prefix of this length and have similar sketches. ``rows``:
-    tree, string, id, sketch."""
+    is unlike both, share a prefix of this length and have similar sketches, but are in no
+    common group yet. ``rows``: tree, string, id, sketch, group."""
     ordered = rows.repartitionByRange("tree", "string", "id").sortWithinPartitions("tree", "string", "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +123,7 @@ def _neighbours(rows: DataFrame, prefix: int) -> DataFrame:
             strings, sketches = (
                 np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint8).reshape(table.num_rows, -1) for c in ("string", "sketch")
             )
-            tree, ids = table.column("tree").to_numpy(), table.column("id").to_numpy()
+            tree, ids, groups = (table.column(c).to_numpy() for c in ("tree", "id", "group"))
 
             def near(step: int) -> np.ndarray:
                 same = (tree[step:] == tree[:-step]) & (strings[step:, : 2 * prefix] == strings[:-step, : 2 * prefix]).all(axis=1)
@@ -128,31 +134,44 @@ def _neighbours(rows: DataFrame, prefix: int) -> DataFrame:
             next_one = near(1)
             next_but_one = near(2) & ~(next_one[:-1] & next_one[1:])  # else they are connected already
             one, two = np.flatnonzero(next_one), np.flatnonzero(next_but_one)
-            a, b = ids[np.concatenate([one, two])], ids[np.concatenate([one + 1, two + 2])]
+            left, right = np.concatenate([one, two]), np.concatenate([one + 1, two + 2])
+            apart = groups[left] != groups[right]
+            a, b = ids[left[apart]], ids[right[apart]]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     return ordered.mapInArrow(run, "a long, b long").distinct()
 
 
+def _candidates(classes: DataFrame) -> DataFrame:
+    """Pairs (a, b) that connect all ``classes`` (id, strings, sketch) which may be similar."""
+
+    def search(rows: DataFrame, first: int, last: int) -> DataFrame:
+        string = f"substring(strings, i * {2 * DEPTH} + 1, {2 * DEPTH})"
+        trees = F.expr(f"transform(sequence({first}, {last}), i -> struct(i AS tree, {string} AS string))")
+        return _neighbours(rows.select("id", "sketch", "group", F.inline(trees)), prefix_length(SIMILARITY))
+
+    groups = connected_components(search(classes.withColumn("group", F.col("id")), 0, FIRST_TREES - 1))
+    grouped = classes.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
+    return groups.where("id <> component").toDF("a", "b").union(search(grouped, FIRST_TREES, TREES - 1))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of near-duplicates among ``docs`` (doc_id integer, text).
 
     Returns per row doc_id, ``n_links`` (other documents with a similarity of 0.8 or
     more), ``component_id`` (the smallest doc_id that links lead to) and ``kept``, true for
     one document of each group. Texts without words link with nothing. Rows without a
-    doc_id are left out; repeated ones count as copies.
+    doc_id are left out; repeated ones count as copies, and a doc_id has one text.
     """
     signed = materialize(_signatures(docs.where("doc_id IS NOT NULL")), "signatures")
     classes = signed.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("strings").alias("strings"), F.first("sketch").alias("sketch")
     )
     classes = materialize(classes, "classes")
-    trees = F.expr(f"transform(sequence(0, {TREES - 1}), i -> struct(i AS tree, substring(strings, i * {2 * DEPTH} + 1, {2 * DEPTH}) AS string))")
-    strings = classes.select("id", "sketch", F.inline(trees))
-    candidates = _neighbours(strings, prefix_length(SIMILARITY))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("payload"))
     items = texts.join(classes.select("id", F.col("copies").alias("weight")), "id")
-    linked = link_groups(items, candidates, similar)
+    items = items.groupBy("id", "weight").agg(F.max("payload").alias("payload"))  # repeated rows have one text
+    linked = link_groups(items, _candidates(classes), similar)
     classes = classes.select("digest", "id", "copies").join(linked, "id", "left").select(
         "digest", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )

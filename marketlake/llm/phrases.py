@@ -33,7 +33,7 @@ NO_LANGUAGE = "und"
 #: So many of the commonest beginnings of windows are each counted in SPREAD tasks.
 COMMON, SPREAD = 256, 64
 #: Windows looked at together when rare words are replaced.
-PADDED_ROWS = 1 << 18
+PADDED_ROWS = 1 << 17
 
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _GAP = _BREAK | np.isin(np.arange(256), list(b" \t"))

@@ -70,6 +70,24 @@ def test_near_duplicates_match_all_pairs(docs, texts, nothing):
     assert near_texts.near_duplicates(nothing).count() == 0
 
 
+def test_repeated_rows_come_out_once_each(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text), (1, text), (2, text), (3, text + " more"), (4, None), (4, None)]
+    found = near_texts.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(1, 3, 1, True)] * 2 + [(2, 3, 1, False), (3, 3, 1, False)] + [(4, 0, 4, True)] * 2
+    assert sorted(map(tuple, found)) == expected
+
+
+def test_large_groups_of_near_copies(spark):
+    rng = random.Random(9)
+    text, rows = words(rng, 300), []
+    for i in range(3000):  # more than one block; each copy differs from all others in one word
+        rows.append((i, " ".join([*text[: i % 300], f"n{i}", *text[i % 300 + 1 :]])))
+    rows += [(i, " ".join(words(rng, 50))) for i in range(3000, 3300)]
+    found = near_texts.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(7)).collect()
+    assert all((r.n_links, r.component_id) == ((2999, 0) if r.doc_id < 3000 else (0, r.doc_id)) for r in found) and len(found) == 3300
+
+
 def test_repetition_measures(docs, texts, nothing):
     found = {r.doc_id: r for r in repetition.rate_repetition(docs).collect()}
     for i, text in enumerate(texts):
