@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.graphs import connected_components
 from marketlake.sources.tables import materialize
 
 #: Items and payload bytes in a block at most, about.
@@ -24,26 +25,6 @@ BLOCK_BYTES = 32 << 20
 TASK_ITEMS, TASK_BYTES = 2048, 64 << 20
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``edges`` (a, b: long) to (id, component): for each id in them the smallest id that
-    it reaches.
-
-    Every id takes the smallest label around it, then the label of that label; chains
-    shorten by half each time, so the number of passes grows with their logarithm.
-    """
-    both = materialize(edges.union(edges.select("b", "a")).where("a <> b").distinct(), "edges")
-    labels = materialize(both.groupBy("a").agg(F.least("a", F.min("b")).alias("component")).withColumnRenamed("a", "id"), "labels")
-    measure = F.sum(F.col("component").cast("decimal(38,0)"))  # labels only ever fall
-    last = None
-    while (now := labels.agg(measure).first()[0]) != last:
-        last = now
-        near = both.join(labels.withColumnRenamed("id", "b"), "b").groupBy("a").agg(F.min("component").alias("near"))
-        taken = labels.join(near, F.col("id") == F.col("a")).select("id", F.least("component", "near").alias("component"))
-        up = labels.select(F.col("id").alias("component"), F.col("component").alias("above"))
-        labels = materialize(taken.join(up, "component").select("id", F.least("component", "above").alias("component")), "labels")
-    return labels
-
-
 def _smallest_reached(linked: np.ndarray) -> np.ndarray:
     """For each item of a symmetric matrix of links the first item that it reaches."""
     n = len(linked)

@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.links import connected_components, link_groups
+from marketlake.llm.links import link_groups
 from marketlake.llm.words import Words, mix, ngrams, split_words, text_slices
+from marketlake.operators.graphs import connected_components
 from marketlake.sources.tables import materialize
 
 SHINGLE_WORDS = 5

@@ -74,7 +74,7 @@ def _borders(rows: DataFrame, total: int, count: int, ranges: int) -> list[tuple
     return borders
 
 
-def _cuts(placed: DataFrame, total: int, count: int, shards: int) -> list[int]:
+def _cuts(placed: DataFrame, total: int, count: int, shards: int, whole_group: float) -> list[int]:
     """The first row of each shard: where the middle of a row passes the next equal part
     of all bytes, moved to the edge of a small group of equal texts that lies across."""
     part = total / shards
@@ -92,19 +92,23 @@ def _cuts(placed: DataFrame, total: int, count: int, shards: int) -> list[int]:
             cuts[shard] = cuts[shard + 1] if shard + 1 < shards else count
             continue
         place, group = first[shard]["place"], edges.get(first[shard]["text_hash"])
-        if shard and group and group["size"] <= WHOLE_GROUP * part:
+        if shard and group and group["size"] <= whole_group * part:
             place = group["low"] if 2 * place <= group["low"] + group["high"] + 1 else group["high"] + 1
         cuts[shard] = place
     return [0, *cuts[1:]]
 
 
-def shard_by_size(docs: DataFrame, shards: int = SHARDS, key: str = "doc_id", text: str = "text") -> DataFrame:
+def shard_by_size(
+    docs: DataFrame, shards: int = SHARDS, key: str = "doc_id", text: str = "text", whole_group: float = WHOLE_GROUP
+) -> DataFrame:
     """Put every row of ``docs`` into one of ``shards`` shards of nearly equal bytes.
 
     Returns the key, ``size`` (bytes of the text plus 8), ``text_crc32``, ``shard`` and
     ``slot``, the row's place in its shard, without gaps from 0. A NULL text counts as
     empty. Repeated rows and keys are all placed; with fewer rows than shards some shards
-    stay empty. Shards differ by about one document or one small group of equal texts.
+    stay empty. Rows with equal texts stay in one shard if together they take no more than
+    ``whole_group`` of a shard's bytes; a larger group goes on in the next shard where one is
+    full. So shards differ by about one document or one such group.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     rows = materialize(
@@ -134,7 +138,7 @@ def shard_by_size(docs: DataFrame, shards: int = SHARDS, key: str = "doc_id", te
         ),
         "shard-places",
     )
-    cuts = _cuts(placed, total, count, shards)
+    cuts = _cuts(placed, total, count, shards, whole_group)
     shard = sum(((F.col("place") >= F.lit(c)).cast("int") for c in cuts[1:]), F.lit(0))
     return placed.select(F.col("key").alias(key), "size", "text_crc32", shard.alias("shard"), "place").select(
         key, "size", "text_crc32", "shard", (F.col("place") - F.get(_constant(cuts, "bigint"), F.col("shard"))).alias("slot")

@@ -21,7 +21,6 @@ from marketlake.llm.words import PUNCTUATION, hash_spans, split_words, text_slic
 
 #: Labelled documents that the model is fitted on at most; the fit runs in one task.
 MAX_TRAINING_DOCUMENTS = 8_000
-MAX_FEATURES = 8_192
 #: A document with this score or more is predicted toxic.
 THRESHOLD = 0.7
 #: Words longer than this also count by their first letters, so inflected forms share a weight.
@@ -98,7 +97,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, steps: int = 1000, rate: float =
     seen, seen_toxic = (np.bincount(once // len(texts), w, len(names)) for w in (None, toxic[once % len(texts)]))
     surprise = (seen_toxic - seen * share) / np.sqrt(seen * share * (1 - share))
     surprise[(seen < 3) | (surprise < 5)] = 0
-    chosen = np.sort(np.argsort(-surprise, kind="stable")[: min(MAX_FEATURES, np.count_nonzero(surprise))])
+    chosen = np.flatnonzero(surprise)
     rank = np.full(len(names), -1)
     rank[chosen] = np.arange(len(chosen))
     used = np.flatnonzero(rank[number] >= 0)

@@ -249,6 +249,22 @@ def test_shards_are_even_and_gapless(spark, docs, nothing):
     assert sharding.shard_by_size(docs).count() == docs.count() and sharding.shard_by_size(nothing).count() == 0
 
 
+def test_only_small_groups_of_equal_texts_stay_whole(spark):
+    # 4 shards of about 1,000 rows: a group of 40 rows at every tenth text, and one of 1,500.
+    rows = [(i, f"text {i // 40:04d}" if i < 2500 else "one text!") for i in range(4000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    spread = lambda share: frame.join(sharding.shard_by_size(frame, 4, whole_group=share), "doc_id").groupBy("text").agg({"shard": "approx_count_distinct"}).toPandas().set_index("text").iloc[:, 0]
+    usual = spread(0.05)
+    assert usual.pop("one text!") >= 2 and usual.max() == 1
+    assert spread(2.0).max() == 1
+
+
+def test_every_telling_word_gets_a_weight():
+    texts = [b" ".join(b"w%d" % (i * 10 + k) for k in range(10)) for i in range(1000)]  # 10,000 words
+    model = toxicity.fit(texts * 3 + [b"calm"] * 60_000, np.array([1] * 3000 + [0] * 60_000), steps=1)
+    assert len(model.features) >= 10_000
+
+
 def test_captures_are_judged_by_the_lists_of_their_day(spark):
     changes = spark.createDataFrame(
         [("example.com", "2025-01-05", "block"), ("example.com", "2025-02-01", "remove"), ("ok.example.com", "2025-01-10", "allow"), (None, "2025-01-01", "block"), ("b.org", None, "block")],
