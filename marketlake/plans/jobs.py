@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.functions.times import parse_published
 from marketlake.operators import cleaning, dimensions, marts, merge, periods, quality, serving, studies, timelines
+from marketlake.operators.graphs import centrality
+from marketlake.operators.identities import company_identities as known_companies
 from marketlake.operators.identity import assign_identity
 from marketlake.operators.models import incremental_articles
 from marketlake.plans.warehouse import DEFAULT_RUN_DATE, Warehouse, warehouse_from_folder
@@ -314,6 +316,21 @@ def tickers_traded_by_period(spark: SparkSession, folder: str, out: str | None =
     return periods.tickers_by_period(spark.read.schema(sketches.schema).parquet(path))
 
 
+# -- networks -----------------------------------------------------------------
+def company_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every company in the listings with all names, tickers and numbers it was known by."""
+    return known_companies(_listings(spark, folder))
+
+
+def central_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """How central each ticker is among those that articles name together."""
+    articles = _current_articles(spark, folder, ["ticker_sentiment"])
+    tickers = F.array_sort(F.filter(F.array_distinct(F.col("ticker_sentiment.ticker")), lambda t: t.isNotNull()))
+    named = materialize(articles.select(F.monotonically_increasing_id().alias("group"), tickers.alias("tickers")), "named-together")
+    found = centrality(named.select("group", F.explode("tickers").alias("node")))
+    return found.select(F.col("node").alias("ticker"), F.col("groups").alias("articles"), "centrality")
+
+
 # -- serving ----------------------------------------------------------------
 def latest_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return serving.latest_rows(_model(spark, folder, "daily_stock_performance"), n)

@@ -2,15 +2,18 @@
 partitions and loading by column name.
 
 Every writer that replaces one day uses dynamic partition overwrite, so a rerun of
-a day rewrites that day's partition only and other days stay untouched. Spark
-commits a write job atomically per output (files become visible only when the job
-commits), so readers never see part of a write.
+a day rewrites that day's partition only and other days stay untouched. The folders of
+several days appear one after the other when the job commits; a job that is stopped then is
+repeated as a whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,43 +42,34 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt:
 
 # -- raw JSON landing ---------------------------------------------------------
 def land_raw_json(payloads: DataFrame, root: str) -> None:
-    """Store each file's body under ``root/feed=<feed>/load_date=<day>/file_name=<name>``.
+    """Store each file's body as ``root/feed=<feed>/load_date=<day>/<file_name>``, byte for byte.
 
-    Only the newest version of a file is written; a rerun of a day replaces that
-    day's files and leaves other days alone. Each body is one text record, so the
-    stored file holds the body followed by one line separator.
+    Only the newest version of a file is written, in place of an earlier one; all other
+    files are left alone. A file appears under its name once it is whole, so a repeated or
+    stopped task leaves no part of one.
     """
-    newest = newest_versions(payloads).select("feed", "load_date", "file_name", "body")
-    (
-        newest.repartition("feed", "load_date", "file_name")
-        .write.mode("overwrite")
-        .options(**DYNAMIC)
-        .partitionBy("feed", "load_date", "file_name")
-        .text(root)
-    )
+    newest = newest_versions(payloads).select("feed", F.col("load_date").cast("string"), "file_name", F.col("body").cast("binary"))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = pa.fs.FileSystem.from_uri(root)
+        for batch in batches:
+            for feed, day, name, body in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                folder = f"{base}/feed={feed}/load_date={day}"
+                files.create_dir(folder, recursive=True)
+                unfinished = f"{folder}/.{uuid.uuid4().hex}"
+                with files.open_output_stream(unfinished) as out:
+                    out.write(body)
+                files.move(unfinished, f"{folder}/{name}")
+            yield batch.select(["file_name"])
 
-def read_landed_json(spark: SparkSession, root: str) -> DataFrame:
-    """Bodies stored by :func:`land_raw_json`, byte for byte, one row per file.
+    newest.mapInArrow(run, "file_name string").write.format("noop").mode("overwrite").save()
 
-    ``feed``, ``load_date`` and ``file_name`` come from the partition folders.
-    """
-    schema = T.StructType(
-        [
-            T.StructField("value", T.StringType()),
-            T.StructField("feed", T.StringType()),
-            T.StructField("load_date", T.DateType()),
-            T.StructField("file_name", T.StringType()),
-        ]
-    )
-    stored = spark.read.schema(schema).text(root, wholetext=True)
-    # Each stored file is the body plus the one line separator the writer appended.
-    return stored.select(
-        "feed",
-        "load_date",
-        "file_name",
-        F.expr("substring(value, 1, length(value) - 1)").alias("body"),
-    )
+
+def read_landed_json(spark: SparkSession, root: str) -> DataFrame:
+    """Bodies stored by :func:`land_raw_json`, byte for byte, one row per file."""
+    schema = "path string, modificationTime timestamp, length long, content binary, feed string, load_date date"
+    stored = spark.read.schema(schema).format("binaryFile").load(root)
+    return stored.select("feed", "load_date", F.substring_index("path", "/", -1).alias("file_name"), F.col("content").cast("string").alias("body"))
 
 
 # -- JSON to Parquet ------------------------------------------------------------

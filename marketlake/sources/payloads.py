@@ -73,7 +73,7 @@ def parse_markets(payloads: DataFrame, envelope: str = "markets", keep: list[str
     member holds that array. An object without the member gives no rows."""
     files = payloads.where(F.col("feed") == "markets")
     wrapped = T.StructType([T.StructField(envelope, MARKETS_ARRAY)])
-    is_array = F.ltrim(F.col("body")).startswith("[")
+    is_array = F.col("body").rlike(r"^\s*\[")
     records = F.when(is_array, F.from_json("body", MARKETS_ARRAY)).otherwise(
         F.from_json("body", wrapped).getField(envelope)
     )

@@ -189,4 +189,7 @@ def stream_company_sentiment(
 
     run_file_stream(spark, source, schemas.NEWS_FEED, f"{root}/checkpoint", handle, files_per_trigger)
     current = previous_version(spark, state, STATE_VERSION)
+    if current is None:  # nothing has landed yet
+        nothing = spark.createDataFrame([], schemas.NEWS_FEED)
+        return sentiment_of_touched(nothing, nothing, company)[1]
     return read_version(spark, state, STATE_VERSION, current)

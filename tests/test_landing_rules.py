@@ -16,6 +16,7 @@ from marketlake.functions.times import parse_published
 from marketlake.operators import dimensions, merge
 from marketlake.plans import jobs, refresh
 from marketlake.sources.tables import previous_version, read_version, write_version
+from marketlake.streaming import ingest
 from test_merges import D1, D2, D3, _bars
 
 
@@ -81,3 +82,10 @@ def test_positions_are_long(spark, tiny):
 
     for read in (landing.read_listings, landing.read_markets, landing.read_bars, landing.read_news):
         assert dict(read(spark, tiny).dtypes)["seq"] == "bigint"
+
+
+def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
+    os.mkdir(tmp_path / "news")
+    company = spark.createDataFrame([], "company_name string, ticker string")
+    found = ingest.stream_company_sentiment(spark, str(tmp_path / "news"), str(tmp_path / "out"), company)
+    assert found.count() == 0 and {"company_name", "ticker", "date_key"} < set(found.columns)

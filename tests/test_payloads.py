@@ -95,6 +95,13 @@ def test_land_raw_json_is_byte_exact_and_replaces_only_its_day(spark, tmp_path):
     files.land_raw_json(_payloads(spark, first[:1]), root)
     stored = files.read_landed_json(spark, root).collect()
     assert sorted((r.load_date, r.body) for r in stored) == [(DAY, body), (DAY + dt.timedelta(days=1), "day two")]
+    assert {r.file_name for r in stored} == {"n.json"}
+    assert (tmp_path / "landed/feed=news" / f"load_date={DAY}" / "n.json").read_bytes() == body.encode()
+
+
+def test_a_market_array_may_follow_any_white_space(spark):
+    rows = [(DAY, "markets", f"{i}.json", AT, f'{gap}[{{"region": "R{i}"}}]') for i, gap in enumerate(["", " ", "\n", "\t\r\n "])]
+    assert sorted(r.region for r in payloads.parse_markets(_payloads(spark, rows)).collect()) == ["R0", "R1", "R2", "R3"]
 
 
 def test_json_lines_round_trip_keeps_nulls_blanks_and_zeros(spark, tmp_path):
