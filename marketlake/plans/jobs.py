@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.functions.times import parse_published
-from marketlake.operators import cleaning, dimensions, marts, merge, periods, quality, serving, studies, timelines
+from marketlake.operators import backtest, cleaning, dimensions, marts, merge, periods, quality, serving, studies, timelines
 from marketlake.operators.graphs import centrality
 from marketlake.operators.identities import company_identities as known_companies
 from marketlake.operators.identity import assign_identity
@@ -278,6 +278,12 @@ def topic_industry_impact(spark: SparkSession, folder: str) -> DataFrame:
     return studies.topic_industry_impact(news, w.dim_ohlc, w.dim_company, w.dim_industry)
 
 
+def sentiment_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What trading on each morning's news sentiment would have returned, day by day."""
+    bars = materialize(merge.backfill_bars(read_feed(spark, folder, "bar_feed")), "ohlc")
+    return backtest.sentiment_backtest(bars, read_feed(spark, folder, "news_feed"))
+
+
 # -- histories of single tickers ---------------------------------------------
 def _dated_articles(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     articles = _current_articles(spark, folder, ["time_published", "ticker_sentiment", *columns])
