@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 
 from marketlake import schemas
 
+#: Whether Spark removes shuffle files when the query that wrote them ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def feed_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -64,11 +67,17 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     Used for small results (dimensions) that many later plans read: the write cuts
     the lineage, a lost executor never forces a recomputation of the upstream
     plan, and one job computes the rows (a reliable RDD checkpoint would compute
-    them twice).
+    them twice). What was shuffled for the table is removed from the executors' disks
+    once it is written.
     """
     spark = df.sparkSession
     path = new_output_folder(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
