@@ -11,7 +11,8 @@ The corpus is cut into segments of some megabytes. Each segment lists its distin
 and sequences; the lists meet in tables partitioned by a hash, where counts are added over all
 segments, and every segment gets the totals of its own list back in the order it asked.
 So a common word costs one entry per segment, not one per use, and no task needs the
-whole vocabulary.
+whole vocabulary. A text that the model learned from never backs off, so shares are worked
+out only for contexts that held-out texts have.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,14 +50,23 @@ END = hash_spans(np.array([0], np.uint8), np.array([0]), np.array([1]))[0]
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Bytes of an array, all first bytes before all second ones and so on: small numbers
-    then have long runs of zeros, which compress well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    """An array compressed with all first bytes before all second ones and so on: small
+    numbers then have long runs of zeros."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def unpack(data: bytes, kind: str) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, "<u8"), dtype="<u8")
 
 
 class Discounts(NamedTuple):
@@ -117,7 +128,7 @@ class Segment:
 
     def __init__(self, row: dict) -> None:
         self.number, self.keys, self.held_out = row["segment"], row["keys"], np.array(row["held_out"], bool)
-        self.words, self.tokens = unpack(row["words"], "<u8"), unpack(row["tokens"], "<u4")
+        self.words, self.tokens = unpack_keys(row["words"]), unpack(row["tokens"], "<u4")
         self.lengths = np.array(row["lengths"], np.int64)
         self.text = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self.training = ~self.held_out[self.text]
@@ -156,11 +167,11 @@ def _segments(docs: DataFrame) -> DataFrame:
             lists = [rows.column("doc_id"), rows.column("held_out"), pa.array(np.diff(words.first) + 1)]
             lists = [pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), pa.concat_arrays([x])) for x in lists]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([part + i]), *lists, pa.array([pack(known)]), pa.array([pack(tokens.astype("<u4"))]), pa.array([len(known)])],
-                ["segment", "keys", "held_out", "lengths", "words", "tokens", "n_words"],
+                [pa.array([part + i]), *lists, pa.array([pack_keys(known)]), pa.array([pack(tokens.astype("<u4"))]), pa.array([len(known)]), pa.array([len(tokens)])],
+                ["segment", "keys", "held_out", "lengths", "words", "tokens", "n_words", "n_tokens"],
             )
 
-    kinds = f"segment long, keys array<{key}>, held_out array<boolean>, lengths array<long>, words binary, tokens binary, n_words long"
+    kinds = f"segment long, keys array<{key}>, held_out array<boolean>, lengths array<long>, words binary, tokens binary, n_words long, n_tokens long"
     return docs.mapInArrow(run, kinds)
 
 
@@ -176,36 +187,44 @@ def _per_segment(rows: DataFrame, fn: Callable[[dict], Iterator[dict]], schema:
     return rows.mapInArrow(run, schema)
 
 
-def _entries(segment: int, keys: np.ndarray, values: np.ndarray, start: int, end: int) -> Iterator[dict]:
-    """Sorted keys with their values, cut into the parts of a table from ``start`` to ``end``."""
+NO_KEYS = np.zeros(0, "<u8")
+
+
+def _entries(segment: int, start: int, end: int, keys: np.ndarray, values: np.ndarray, asked: np.ndarray = NO_KEYS) -> Iterator[dict]:
+    """Sorted keys with their values, and sorted keys that are only asked for, cut into the
+    parts of a table from ``start`` to ``end``."""
     parts = end - start
-    edges = np.searchsorted(keys, (np.arange(1, parts, dtype=object) * (1 << 64) // parts).astype(np.uint64)) if parts > 1 else []
-    edges = [0, *edges, len(keys)]
-    for part, (a, b) in enumerate(zip(edges, edges[1:], strict=False), start):
-        if b > a:
-            yield {"segment": segment, "part": part, "keys": pack(keys[a:b]), "values": pack(values[a:b])}
+    bounds = (np.arange(1, parts, dtype=object) * (1 << 64) // parts).astype(np.uint64)
+    edges, edges_asked = ([0, *np.searchsorted(k, bounds), len(k)] for k in (keys, asked))
+    for i in range(parts):
+        own, other = slice(*edges[i : i + 2]), slice(*edges_asked[i : i + 2])
+        if own.stop > own.start or other.stop > other.start:
+            yield {"segment": segment, "part": start + i, "keys": pack_keys(keys[own]), "values": pack(values[own]), "asked": pack_keys(asked[other])}
 
 
-ENTRIES = "segment long, part int, keys binary, values binary"
+ENTRIES = "segment long, part int, keys binary, values binary, asked binary"
 
 
 def _count(entries: DataFrame) -> DataFrame:
-    """Add up counts of equal keys over all segments. Returns (segment, part, totals,
-    first, tally): the totals in the order of the segment's keys, a bit for each key that
-    is true in one segment only, and how many new keys have count 1, 2, ..., with the
-    number of all counted keys and the sum of their counts last."""
+    """Add up the values of equal keys over all segments. A value is twice the count in
+    training, plus one if held-out texts have the key. Returns (segment, part, totals,
+    first, tally): the totals in the order of the segment's keys and of the same form, a
+    bit for each key that is true in one segment only, and how many new keys have count 1,
+    2, ..., with the number of all counted keys and the sum of their counts last."""
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = [unpack(x, "<u8") for x in rows["keys"]]
+        keys = [unpack_keys(x) for x in rows["keys"]]
         edges = np.cumsum([len(k) for k in keys])[:-1]
         _, first, of_entry = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        totals = np.bincount(of_entry, np.concatenate([unpack(x, "<u4") for x in rows["values"]])).astype("<u4")
+        values = np.concatenate([unpack(x, "<u8") for x in rows["values"]])
+        totals = np.bincount(of_entry, values >> np.uint64(1)).astype("<u8")
+        asked = np.bincount(of_entry, values & np.uint64(1)) > 0
         new = np.zeros(len(of_entry), bool)
         new[first] = True
-        tally = [*(np.count_nonzero(totals == r) for r in range(1, DISCOUNTED + 2)), np.count_nonzero(totals), int(totals.sum(dtype=np.int64))]
+        tally = [*(np.count_nonzero(totals == r) for r in range(1, DISCOUNTED + 2)), np.count_nonzero(totals), int(totals.sum())]
         return pd.DataFrame({
             "segment": rows["segment"], "part": rows["part"],
-            "totals": [pack(x) for x in np.split(totals[of_entry], edges)],
+            "totals": [pack(x) for x in np.split((2 * totals + asked)[of_entry], edges)],
             "first": [np.packbits(x).tobytes() for x in np.split(new, edges)],
             "tally": [tally, *([[0] * len(tally)] * (len(rows) - 1))],
         })
@@ -219,17 +238,15 @@ def _tally(counts: DataFrame) -> list[int]:
 
 
 def _weigh(entries: DataFrame) -> DataFrame:
-    """The backoff weight of each context, from two sums over its followers in training:
-    their probabilities after the context, and their probabilities alone."""
+    """The backoff weights of the contexts that each segment asks for, from two sums over a
+    context's followers in training: their probabilities after it, and alone."""
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = [unpack(x, "<u8") for x in rows["keys"]]
-        edges = np.cumsum([len(k) for k in keys])[:-1]
-        of_entry = np.unique(np.concatenate(keys), return_inverse=True)[1]
+        known, of_entry = np.unique(np.concatenate([unpack_keys(x) for x in rows["keys"]]), return_inverse=True)
         values = np.concatenate([unpack(x, "<c16") for x in rows["values"]])
-        after, alone = np.bincount(of_entry, values.real), np.bincount(of_entry, values.imag)
-        weights = ((1 - after) / (1 - alone)).astype("<f8")
-        return pd.DataFrame({"segment": rows["segment"], "part": rows["part"], "totals": [pack(x) for x in np.split(weights[of_entry], edges)]})
+        weights = ((1 - np.bincount(of_entry, values.real)) / (1 - np.bincount(of_entry, values.imag))).astype("<f8")
+        found = [pack(weights[np.searchsorted(known, unpack_keys(x))]) for x in rows["asked"]]
+        return pd.DataFrame({"segment": rows["segment"], "part": rows["part"], "totals": found})
 
     return materialize(entries.groupBy("part").applyInPandas(add, "segment long, part int, totals binary"), "weights")
 
@@ -259,69 +276,82 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     # Stored in buckets by segment, so that the answers come to the segments and not the other way round.
     _segments(rows).write.bucketBy(spread, "segment").option("path", new_output_folder(spark, "segments")).saveAsTable(name)
     segments = spark.table(name)
-    n_words, n_tokens = segments.agg(F.sum("n_words"), F.sum(F.length("tokens") / 4)).first()
+    n_words, n_tokens = segments.agg(F.sum("n_words"), F.sum("n_tokens")).first()
     # Sequences of each length have a range of parts of their own.
     parts = np.cumsum([0, int(n_words or 0) // PART_KEYS + 1, *[int(n_tokens or 0) // PART_KEYS + 1] * (order - 1)]).tolist()
 
-    def asked(row: dict) -> Iterator[dict]:
+    def listed(row: dict) -> Iterator[dict]:
         own = Segment(row)
         for grams, start, end in zip(own.grams(order), parts, parts[1:], strict=False):
-            counts = np.bincount(grams.of_token[own.training & (grams.of_token >= 0)], minlength=len(grams.keys))
-            yield from _entries(own.number, grams.keys, counts.astype("<u4"), start, end)
+            counts, others = (np.bincount(grams.of_token[which & (grams.of_token >= 0)], minlength=len(grams.keys)) for which in (own.training, ~own.training))
+            yield from _entries(own.number, start, end, grams.keys, (2 * counts + (others > 0)).astype("<u8"))
 
-    counted = _count(_per_segment(segments, asked, ENTRIES))
+    counted = _count(_per_segment(segments, listed, ENTRIES))
     tallies = [_tally(counted.where(F.col("part").between(a, b - 1))) for a, b in zip(parts, parts[1:], strict=False)]
     *tally, distinct, total = tallies[0]
     model = Words.learn(total, distinct, tally)
     discounts = [Discounts.good_turing(t[: DISCOUNTED + 1]) for t in tallies]
 
-    def split(values: np.ndarray, levels: list[Grams]) -> list[np.ndarray]:
-        return np.split(values, np.cumsum([len(grams.keys) for grams in levels])[:-1])
+    def split(values: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
+        return np.split(values, np.cumsum(sizes)[:-1])
 
-    def contexts_asked(row: dict) -> Iterator[dict]:
+    def known(row: dict) -> tuple[Segment, list[Grams], list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
+        """A segment with its sequences of each length, their counts in training, whether
+        held-out texts have them, and the contexts from which the segment backs off."""
         own = Segment(row)
         levels = own.grams(order)
-        counts = split(_joined(row["found"], "totals", "<u4"), levels)
-        bits = [np.unpackbits(np.frombuffer(a["first"], np.uint8), count=len(a["totals"]) // 4) for a in row["found"]]
-        first = split(np.concatenate(bits), levels)
+        totals = split(_joined(row["found"], "totals", "<u8"), [len(grams.keys) for grams in levels])
+        counts, held = [t >> np.uint64(1) for t in totals], [(t & np.uint64(1)) > 0 for t in totals]
+        missing = []
+        for n in range(1, order):
+            at = np.flatnonzero(levels[n].of_token >= 0)
+            context = levels[n].context[at[counts[n][levels[n].of_token[at]] == 0]]
+            missing.append(np.unique(context[counts[n - 1][context] > 0]))
+        return own, levels, counts, held, missing
+
+    def contexts(row: dict) -> Iterator[dict]:
+        own, levels, counts, held, missing = known(row)
+        bits = np.concatenate([np.zeros(0, bool), *(np.unpackbits(np.frombuffer(a["first"], np.uint8), count=len(unpack(a["totals"], "<u8"))) for a in row["found"])])
+        first = split(bits, [len(grams.keys) for grams in levels])
         for n in range(1, order):
             shorter, grams = levels[n - 1], levels[n]
-            at = np.flatnonzero(first[n] & (counts[n] > 0))
+            at = np.flatnonzero((first[n] > 0) & (counts[n] > 0) & held[n - 1][grams.context[grams.token]])
             token = grams.token[at]
             context, lower = grams.context[token], counts[n - 1][shorter.of_token[token]]
             after = discounts[n].apply(counts[n][at]) / counts[n - 1][context]
             alone = model.probability(lower) if n == 1 else discounts[n - 1].apply(lower) / counts[n - 2][shorter.context[token]]
-            size = len(shorter.keys)
-            sums = np.bincount(context, after, size) + 1j * np.bincount(context, alone, size)
-            yield from _entries(own.number, shorter.keys, sums.astype("<c16"), parts[n - 1], parts[n])
+            context, place = np.unique(context, return_inverse=True)
+            sums = np.bincount(place, after, len(context)) + 1j * np.bincount(place, alone, len(context))
+            yield from _entries(own.number, parts[n - 1], parts[n], shorter.keys[context], sums.astype("<c16"), shorter.keys[missing[n - 1]])
 
     found = segments.join(_answers(counted, "found", "totals", "first"), "segment")
-    weights = _weigh(_per_segment(found, contexts_asked, ENTRIES))
+    weights = _weigh(_per_segment(found, contexts, ENTRIES))
 
     def score(row: dict) -> Iterator[dict]:
-        own = Segment(row)
-        levels = own.grams(order)
-        counts = split(_joined(row["found"], "totals", "<u4"), levels)
-        weight = split(_joined(row["weights_found"], "totals", "<f8"), levels[:-1])
+        own, levels, counts, _, missing = known(row)
+        weights = split(_joined(row["weights_found"] or [], "totals", "<f8"), [len(m) for m in missing])
         likely = model.probability(counts[0])[own.tokens]
         for n in range(1, order):
             at = np.flatnonzero(levels[n].of_token >= 0)
             context, times = levels[n].context[at], counts[n][levels[n].of_token[at]]
-            known = counts[n - 1][context]
-            less = np.where(known > 0, weight[n - 1][context], 1.0) * likely[at]
-            likely[at] = np.where(times > 0, discounts[n].apply(times) / np.maximum(known, 1), less)
+            weight = np.ones(len(levels[n - 1].keys))
+            weight[missing[n - 1]] = weights[n - 1]
+            likely[at] = np.where(times > 0, discounts[n].apply(times) / np.maximum(counts[n - 1][context], 1), weight[context] * likely[at])
         base = np.log10((counts[0] + 0.5) / (total + 0.5 * (distinct + 1)))
         n_texts = len(own.lengths)
         sums = [np.bincount(own.text, x, n_texts) for x in (counts[0][own.tokens] > 0, base[own.tokens], np.log10(likely))]
-        for key, held, length, known, plain, full in zip(own.keys, own.held_out.tolist(), own.lengths.tolist(), *(x.tolist() for x in sums), strict=True):
-            yield {"doc_id": key, "held_out": held, "n_tokens": length, "n_known": int(known), "train_tokens": total, "base_score": plain, "score": full}
+        for key, held, length, seen, plain, full in zip(own.keys, own.held_out.tolist(), own.lengths.tolist(), *(x.tolist() for x in sums), strict=True):
+            yield {"doc_id": key, "held_out": held, "n_tokens": length, "n_known": int(seen), "train_tokens": total, "base_score": plain, "score": full}
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return _per_segment(
-        found.join(_answers(weights, "weights_found", "totals"), "segment"),
+    scores = _per_segment(
+        found.join(_answers(weights, "weights_found", "totals"), "segment", "left"),
         score,
         f"doc_id {key}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
+    scores = materialize(scores, "scores")
+    spark.sql(f"DROP TABLE {name}")  # the entry in the catalog; its files stay
+    return scores
 
 
 def likelihood_report(spark: SparkSession, folder: str) -> DataFrame:
