@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.functions.times import parse_published
 from marketlake.operators import backtest, cleaning, dimensions, marts, merge, periods, quality, serving, studies, timelines
+from marketlake.operators.correlations import comoving_tickers as most_alike
 from marketlake.operators.graphs import centrality
 from marketlake.operators.identities import company_identities as known_companies
 from marketlake.operators.identity import assign_identity
@@ -337,6 +338,11 @@ def central_tickers(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("node").alias("ticker"), F.col("groups").alias("articles"), "centrality")
 
 
+def comoving_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """For every ticker the five others whose daily returns move most like its own."""
+    return most_alike(merge.backfill_bars(read_feed(spark, folder, "bar_feed")))
+
+
 # -- serving ----------------------------------------------------------------
 def latest_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return serving.latest_rows(_model(spark, folder, "daily_stock_performance"), n)
