@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -140,7 +141,7 @@ class Segment:
         place = np.arange(len(self.tokens)) - start[self.text]
         before = np.roll(self.tokens, 1)
         before[start] = np.searchsorted(self.words, END)
-        found = [Grams(self.words, np.zeros(0, np.int64), self.tokens, before)]
+        found = [Grams(self.words, np.zeros(0, np.int64), self.tokens.astype(np.int64), before)]
         for n in range(2, order + 1):
             at = np.flatnonzero(place >= n - 2)
             keys = mix(found[-1].keys[before[at]] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.tokens[at]])
@@ -280,14 +281,16 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     # Sequences of each length have a range of parts of their own.
     parts = np.cumsum([0, int(n_words or 0) // PART_KEYS + 1, *[int(n_tokens or 0) // PART_KEYS + 1] * (order - 1)]).tolist()
 
-    def listed(row: dict) -> Iterator[dict]:
+    def listed(row: dict, n: int) -> Iterator[dict]:
         own = Segment(row)
-        for grams, start, end in zip(own.grams(order), parts, parts[1:], strict=False):
-            counts, others = (np.bincount(grams.of_token[which & (grams.of_token >= 0)], minlength=len(grams.keys)) for which in (own.training, ~own.training))
-            yield from _entries(own.number, start, end, grams.keys, (2 * counts + (others > 0)).astype("<u8"))
-
-    counted = _count(_per_segment(segments, listed, ENTRIES))
-    tallies = [_tally(counted.where(F.col("part").between(a, b - 1))) for a, b in zip(parts, parts[1:], strict=False)]
+        grams = own.grams(n)[-1]
+        counts, others = (np.bincount(grams.of_token[which & (grams.of_token >= 0)], minlength=len(grams.keys)) for which in (own.training, ~own.training))
+        yield from _entries(own.number, parts[n - 1], parts[n], grams.keys, (2 * counts + (others > 0)).astype("<u8"))
+
+    # One length after the other, so that only one exchange at a time takes up disk.
+    by_length = [_count(_per_segment(segments, partial(listed, n=n), ENTRIES)) for n in range(1, order + 1)]
+    counted = reduce(DataFrame.union, by_length)
+    tallies = [_tally(counts) for counts in by_length]
     *tally, distinct, total = tallies[0]
     model = Words.learn(total, distinct, tally)
     discounts = [Discounts.good_turing(t[: DISCOUNTED + 1]) for t in tallies]
