@@ -205,9 +205,9 @@ COMPANY_VALUE_COLUMNS = [
 ]
 
 
-def company_rows(listings: DataFrame, exchange: DataFrame, industry: DataFrame, sic: DataFrame) -> DataFrame:
-    """Cleaned listing records that match a known exchange, industry and SIC code
-    as of their load date, with their position; NULL keys set aside."""
+def matched_listings(listings: DataFrame, exchange: DataFrame, industry: DataFrame, sic: DataFrame) -> DataFrame:
+    """Listing records whose raw exchange, industry and SIC text each name a key that
+    the dimension had on the record's load date, with exchange_id and industry_id."""
     ex = exchange.select(
         F.col("exchange_name").alias("exchange"), "exchange_id", F.col("first_seen").alias("_ef")
     )
@@ -215,7 +215,7 @@ def company_rows(listings: DataFrame, exchange: DataFrame, industry: DataFrame,
         F.col("industry_name").alias("industry"), "industry_id", F.col("first_seen").alias("_if")
     )
     sc = sic.select(F.col("sic_code").alias("_sic"), F.col("first_seen").alias("_sf"))
-    matched = (
+    return (
         listings.where(~is_blank(F.col("exchange")))
         .join(ex, on="exchange", how="inner")
         .where(F.col("load_date") >= F.col("_ef"))
@@ -223,8 +223,13 @@ def company_rows(listings: DataFrame, exchange: DataFrame, industry: DataFrame,
         .where(F.col("load_date") >= F.col("_if"))
         .join(sc, on=(F.col("sic") == F.col("_sic")) & (F.col("load_date") >= F.col("_sf")), how="left_semi")
     )
+
+
+def company_rows(listings: DataFrame, exchange: DataFrame, industry: DataFrame, sic: DataFrame) -> DataFrame:
+    """Cleaned listing records that match a known exchange, industry and SIC code
+    as of their load date, with their position; NULL keys set aside."""
     rows = nullify_blanks(
-        matched.select(
+        matched_listings(listings, exchange, industry, sic).select(
             "load_date",
             "batch",
             "seq",

@@ -183,19 +183,20 @@ def merge_into(
 
 
 def merge_changes(
-    old: DataFrame, fresh: DataFrame, key: str, stale: Column | None = None, first_col: str | None = None
+    old: DataFrame, fresh: DataFrame, key: str | Sequence[str], stale: Column | None = None, first_col: str | None = None
 ) -> DataFrame:
-    """Merge ``fresh`` rows into the table ``old`` by ``key`` and tell what became of each row.
+    """Merge ``fresh`` rows into the table ``old`` by ``key`` (one column or several) and tell what became of each row.
 
     Returns (row, change): ``row`` is a struct of the columns of ``fresh``, ``change`` is
     inserted, updated, kept or removed. A key in both takes the fresh values, except that
     ``first_col`` keeps its old value; it counts as updated when any value differs, NULL
     equal to NULL. A key in ``old`` alone is kept, or removed where ``stale`` holds.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     row = F.struct(*fresh.columns)
     gone = F.lit(False) if stale is None else F.coalesce(stale, F.lit(False))
-    pairs = old.select(key, row.alias("_old"), gone.alias("_gone")).join(
-        fresh.select(key, row.alias("_new")), on=key, how="full_outer"
+    pairs = old.select(*keys, row.alias("_old"), gone.alias("_gone")).join(
+        fresh.select(*keys, row.alias("_new")), on=keys, how="full_outer"
     )
     before, after = F.col("_old"), F.col("_new")
     if first_col is not None:

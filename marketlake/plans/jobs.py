@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
+from marketlake.functions.text import nullify_blanks
 from marketlake.functions.times import parse_published
 from marketlake.operators import backtest, cleaning, dimensions, marts, merge, periods, quality, serving, studies, timelines
+from marketlake.operators.accounting import account_for_rows
 from marketlake.operators.correlations import comoving_tickers as most_alike
 from marketlake.operators.graphs import centrality
 from marketlake.operators.identities import company_identities as known_companies
@@ -400,3 +402,14 @@ def check_max_length(spark: SparkSession, folder: str, run_date: str = DEFAULT_R
     tables["news"] = w.news
     tables["ohlc"] = w.ohlc
     return quality.check_max_length(tables, schemas.MAX_LENGTHS)
+
+
+def account_for_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every landed listing, bar and article, per feed and load date."""
+    w = warehouse_from_folder(spark, folder)
+    listings = w.feeds.listings
+    matched = nullify_blanks(dimensions.matched_listings(listings, w.exchange, w.industry, w.sic), ["ticker", "cik"])
+    batches = ["batch", "seq"]
+    companies = account_for_rows("listing_feed", listings, ["ticker", "cik"], batches, matched)
+    bars = account_for_rows("bar_feed", w.feeds.bars, ["T", "t_time"], ["seq"])
+    return companies.unionAll(bars).unionAll(account_for_rows("news_feed", w.feeds.news, ["title"], batches))

@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 from dataclasses import fields
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -80,8 +79,8 @@ def _counts(tables: Mapping[str, DataFrame], name_col: str = "table_name") -> Da
 
 
 # -- master data ---------------------------------------------------------------
-def _previous_dimensions(spark: SparkSession, store: str, run_date) -> dims.Dimensions | None:
-    """Dimensions of the latest refresh before ``run_date`` stored under ``store``."""
+def previous_dimensions(spark: SparkSession, store: str, run_date: str | None = None) -> dims.Dimensions | None:
+    """Dimensions of the latest refresh (before ``run_date``, if given) stored under ``store``."""
     found = {}
     for table, attr in DIMENSION_ATTRS.items():
         version = previous_version(spark, f"{store}/{table}", "run_date", run_date)
@@ -98,7 +97,7 @@ def refresh_master_data(
     store them as the version for that date, in dependency order (fama before sic,
     region before exchange, exchange, industry and sic before company). Keys known
     to the previous stored refresh keep their ids. Returns the stored tables."""
-    previous = _previous_dimensions(spark, store, str(run_date))
+    previous = previous_dimensions(spark, store, str(run_date))
     w = Warehouse(spark, feeds, str(run_date), previous=previous, store=store)
     return w.dimensions.tables()
 
@@ -156,10 +155,17 @@ def snapshot_tables_as_of(spark: SparkSession, folder: str, out: str | None = No
 
 
 # -- the daily warehouse load -------------------------------------------------------
-def _warehouse_dimension(df: DataFrame, table: str) -> DataFrame:
+def warehouse_dimension(df: DataFrame, table: str) -> DataFrame:
+    """A dimension as the warehouse stores it: with the time its keys were first loaded."""
     return df.select(*DIMENSION_COLUMNS[table], midnight(F.col("first_seen")).alias("inserted_at"))
 
 
+def export_dimension(df: DataFrame, root: str, table: str, run_date: str) -> None:
+    """Export a dimension as its dated snapshot for ``run_date``."""
+    snapshot = df.select(*DIMENSION_COLUMNS[table], F.lit(run_date).cast("date").alias("load_date"))
+    files.write_partitions(snapshot, f"{root}/snapshots/{table}", ["load_date"])
+
+
 def _merge_fact(
     spark: SparkSession,
     root: str,
@@ -208,9 +214,8 @@ def load_warehouse(
     master = refresh_master_data(spark, feeds, f"{root}/master", run_date)
     tables: dict[str, DataFrame] = {}
     for table, df in master.items():
-        snapshot = df.select(*DIMENSION_COLUMNS[table], F.lit(run_date).cast("date").alias("load_date"))
-        files.write_partitions(snapshot, f"{root}/snapshots/{table}", ["load_date"])
-        tables[table] = write_version(_warehouse_dimension(df, table), f"{root}/warehouse/{table}", "run_date", run_date)
+        export_dimension(df, root, table, run_date)
+        tables[table] = write_version(warehouse_dimension(df, table), f"{root}/warehouse/{table}", "run_date", run_date)
 
     news_values = [c for c in schemas.ARTICLE_COLUMNS if c != "title"]
     tables["news"] = _merge_fact(
@@ -241,7 +246,7 @@ def daily_warehouse_load(
 MODEL_CHANGES = "model string, inserted long, updated long, removed long, total_rows long"
 
 
-def _write_merged(
+def write_merged(
     merged: DataFrame, root: str, model: str, run_date: str
 ) -> tuple[DataFrame, tuple[str, int | None, int | None, int | None, int]]:
     """Write a model merged by :func:`merge.merge_changes`; returns the table and its
@@ -280,7 +285,7 @@ def write_models(
     run_date = str(run_date)
     before = previous_version(spark, f"{root}/changes", "run_date", run_date)
     master = f"{root}/master"
-    w = Warehouse(spark, feeds, run_date, previous=_previous_dimensions(spark, master, run_date), store=master)
+    w = Warehouse(spark, feeds, run_date, previous=previous_dimensions(spark, master, run_date), store=master)
     out: dict[str, DataFrame] = {}
     changes = []
 
@@ -296,7 +301,7 @@ def write_models(
             merged = fresh.select(F.struct(*fresh.columns).alias("row"), F.lit("inserted").alias("change"))
         else:
             merged = merge.merge_changes(known, fresh, MODEL_KEYS[model], **how)
-        out[model], change = _write_merged(merged, root, model, run_date)
+        out[model], change = write_merged(merged, root, model, run_date)
         changes.append(change)
 
     for model in ("dim_company", "dim_exchange", "dim_fama", "dim_industry", "dim_sic", "dim_region"):
@@ -346,8 +351,7 @@ def incremental_model_refresh(
     root = _root(spark, "models", out)
     feeds = load_feeds(spark, folder)
     if run_date is None:
-        newest = [getattr(feeds, f.name).agg(F.max("load_date").alias("d")) for f in fields(Feeds)]
-        run_date = reduce(DataFrame.union, newest).agg(F.max("d")).first()[0]
+        run_date = feeds.newest_load_date()
     if run_date is None:
         return spark.createDataFrame([], MODEL_CHANGES)
     day = dt.date.fromisoformat(str(run_date))

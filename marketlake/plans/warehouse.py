@@ -9,10 +9,10 @@ run share one definition, and lets Spark plan each as a single job.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, fields
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import dimensions as dims
@@ -36,7 +36,15 @@ class Feeds:
         if run_date is None:
             return self
         cut = F.col("load_date") <= F.lit(run_date).cast("date")
-        return Feeds(self.listings.where(cut), self.markets.where(cut), self.bars.where(cut), self.news.where(cut))
+        return self.where(cut)
+
+    def where(self, condition: Column) -> Feeds:
+        """Only rows that meet ``condition``, on columns that all four feeds have."""
+        return Feeds(*(getattr(self, f.name).where(condition) for f in fields(self)))
+
+    def newest_load_date(self) -> dt.date | None:
+        newest = [getattr(self, f.name).agg(F.max("load_date").alias("newest")) for f in fields(self)]
+        return reduce(DataFrame.union, newest).agg(F.max("newest")).first()[0]
 
 
 def load_feeds(spark: SparkSession, folder: str) -> Feeds:

@@ -118,6 +118,12 @@ def publish_by_load_date(rows: DataFrame, root: str, table: str) -> None:
     write_partitions(rows, f"{root.rstrip('/')}/{table}", ["load_date"])
 
 
+def publish_nothing(spark: SparkSession, root: str, table: str, day: object, schema: T.StructType) -> None:
+    """Replace what was published for one day with no rows."""
+    columns = T.StructType([f for f in schema if f.name != "load_date"])
+    spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{table}/load_date={day}")
+
+
 def read_published(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
     """A published table with its feed schema (``load_date`` from the folder)."""
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{table}")
