@@ -40,10 +40,15 @@ ORDER = 3
 #: Text in a segment, and entries in one part of a table, about.
 SEGMENT_BYTES = 4 << 20
 PART_KEYS = 1 << 18
+#: Keys of sequences have this many bits more than it takes to number the corpus's tokens, so
+#: about one sequence in 2 ** SPARE_BITS shares its key, and so its count, with another.
+SPARE_BITS = 24
 #: Counts up to this one are discounted by the Good-Turing rule.
 DISCOUNTED = 5
 #: Taken from larger counts, so that every context leaves something for unseen words.
 LEAST_DISCOUNT = 0.01
+#: The least that is left for unseen words where sequences that share a key add up to more than 1.
+LEAST_LEFT = 1e-15
 
 #: The mark that ends each text; it is also the context of a text's first word.
 END = hash_spans(np.array([0], np.uint8), np.array([0]), np.array([1]))[0]
@@ -133,9 +138,10 @@ class Segment:
         self.text = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self.training = ~self.held_out[self.text]
 
-    def grams(self, order: int) -> list[Grams]:
+    def grams(self, order: int, bits: int = 64) -> list[Grams]:
         """Sequences of one word, of two, and so on up to ``order``. The mark before a
-        text counts as a word; sequences don't reach beyond it."""
+        text counts as a word; sequences don't reach beyond it. Keys of more than one word
+        have their first ``bits`` bits, the others are 0 and cost nothing once packed."""
         start = np.cumsum(self.lengths) - self.lengths
         place = np.arange(len(self.tokens)) - start[self.text]
         before = np.roll(self.tokens, 1)
@@ -144,6 +150,7 @@ class Segment:
         for n in range(2, order + 1):
             at = np.flatnonzero(place >= n - 2)
             keys = mix(found[-1].keys[before[at]] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.tokens[at]])
+            keys &= np.uint64((1 << 64) - (1 << (64 - bits)))
             keys, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
             of_token = np.full(len(self.tokens), -1)
             of_token[at] = inverse
@@ -244,7 +251,8 @@ def _weigh(entries: DataFrame) -> DataFrame:
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         known, of_entry = np.unique(np.concatenate([unpack_keys(x) for x in rows["keys"]]), return_inverse=True)
         values = np.concatenate([unpack(x, "<c16") for x in rows["values"]])
-        weights = ((1 - np.bincount(of_entry, values.real)) / (1 - np.bincount(of_entry, values.imag))).astype("<f8")
+        left, alone = (np.maximum(1 - np.bincount(of_entry, x), LEAST_LEFT) for x in (values.real, values.imag))
+        weights = (left / alone).astype("<f8")
         found = [pack(weights[np.searchsorted(known, unpack_keys(x))]) for x in rows["asked"]]
         return pd.DataFrame({"segment": rows["segment"], "part": rows["part"], "totals": found})
 
@@ -277,12 +285,13 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     _segments(rows).write.bucketBy(spread, "segment").option("path", new_output_folder(spark, "segments")).saveAsTable(name)
     segments = spark.table(name)
     n_words, n_tokens = segments.agg(F.sum("n_words"), F.sum("n_tokens")).first()
+    bits = min(64, int(n_tokens or 0).bit_length() + SPARE_BITS)
     # Sequences of each length have a range of parts of their own.
     parts = np.cumsum([0, int(n_words or 0) // PART_KEYS + 1, *[int(n_tokens or 0) // PART_KEYS + 1] * (order - 1)]).tolist()
 
     def listed(row: dict) -> Iterator[dict]:
         own = Segment(row)
-        for grams, start, end in zip(own.grams(order), parts, parts[1:], strict=False):
+        for grams, start, end in zip(own.grams(order, bits), parts, parts[1:], strict=False):
             counts, others = (np.bincount(grams.of_token[which & (grams.of_token >= 0)], minlength=len(grams.keys)) for which in (own.training, ~own.training))
             yield from _entries(own.number, start, end, grams.keys, (2 * counts + (others > 0)).astype("<u8"))
 
@@ -299,7 +308,7 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
         """A segment with its sequences of each length, their counts in training, whether
         held-out texts have them, and the contexts from which the segment backs off."""
         own = Segment(row)
-        levels = own.grams(order)
+        levels = own.grams(order, bits)
         totals = split(_joined(row["found"], "totals", "<u8"), [len(grams.keys) for grams in levels])
         counts, held = [t >> np.uint64(1) for t in totals], [(t & np.uint64(1)) > 0 for t in totals]
         missing = []
