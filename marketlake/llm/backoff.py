@@ -42,7 +42,7 @@ SEGMENT_BYTES = 4 << 20
 PART_KEYS = 1 << 18
 #: Keys of sequences have this many bits more than it takes to number the corpus's tokens, so
 #: about one sequence in 2 ** SPARE_BITS shares its key, and so its count, with another.
-SPARE_BITS = 24
+SPARE_BITS = 20
 #: Counts up to this one are discounted by the Good-Turing rule.
 DISCOUNTED = 5
 #: Taken from larger counts, so that every context leaves something for unseen words.
