@@ -320,7 +320,7 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
 
     def contexts(row: dict) -> Iterator[dict]:
         own, levels, counts, held, missing = known(row)
-        bits = np.concatenate([np.zeros(0, bool), *(np.unpackbits(np.frombuffer(a["first"], np.uint8), count=len(unpack(a["totals"], "<u8"))) for a in row["found"])])
+        bits = np.concatenate([np.zeros(0, bool), *(np.unpackbits(np.frombuffer(a["first"], np.uint8), count=zstandard.frame_content_size(a["totals"]) // 8) for a in row["found"])])
         first = split(bits, [len(grams.keys) for grams in levels])
         for n in range(1, order):
             shorter, grams = levels[n - 1], levels[n]
