@@ -164,7 +164,7 @@ def merge_first_seen(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_model(spark: SparkSession, folder: str) -> DataFrame:
     """Article model table after every daily incremental merge by article id."""
-    return incremental_articles(warehouse_from_folder(spark, folder).mention_versions)
+    return incremental_articles(warehouse_from_folder(spark, folder).id_versions)
 
 
 # -- staging models and marts ----------------------------------------------
