@@ -14,7 +14,7 @@ from marketlake.operators.snapshots import NATURAL_KEYS
 from marketlake.plans.refresh import export_dimension, load_warehouse, previous_dimensions, warehouse_dimension, write_merged
 from marketlake.plans.warehouse import Feeds, Warehouse, load_feeds
 from marketlake.sources import files
-from marketlake.sources.tables import new_output_folder, previous_version, read_version
+from marketlake.sources.tables import materialize, new_output_folder, previous_version, read_version
 
 WITHDRAWAL = "table_name string, removed long, changed long, total_rows long"
 
@@ -31,7 +31,7 @@ def restored_rows(
     touched = rows.where(faulty).select(*keys).distinct()
     fresh = reduce(rows.where(~faulty).join(touched, list(keys), "left_semi"))
     marked = table.join(touched.withColumn("_touched", F.lit(True)), list(keys), "left")
-    return merge.merge_changes(marked, fresh.select(*table.columns), keys, stale=F.col("_touched"))
+    return merge.merge_changes(marked, materialize(fresh.select(*table.columns), "restored"), keys, stale=F.col("_touched"))
 
 
 def withdraw_day(spark: SparkSession, feeds: Feeds, root: str, day: dt.date) -> DataFrame:
