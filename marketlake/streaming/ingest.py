@@ -7,7 +7,8 @@ arrival order) and merges every micro-batch with ``foreachBatch``:
 * the micro-batch is reduced to one row per key on the executors (last row in load
   order, earliest load date), so a hot key is pre-aggregated before the merge;
 * the reduced rows are merged into the state table, which is cut into parts: bars by
-  the week they were traded in, news by a hash of the title. A micro-batch reads and
+  the week they were traded in, news by a hash of the title. The state of news holds no
+  texts, only which landed row of a title holds. A micro-batch reads and
   rewrites only the parts its keys fall in. Micro-batch ``n`` reads what earlier ones
   left and writes version ``n + 1``, so replaying it after a failure gives the same
   rows from the same input and changes nothing;
@@ -30,7 +31,7 @@ from pyspark.sql import types as T
 from marketlake import schemas
 from marketlake.functions.times import midnight
 from marketlake.operators import marts, merge, models
-from marketlake.sources.tables import previous_version, read_parts, read_version, write_parts, write_version
+from marketlake.sources.tables import COMPRESSION, previous_version, read_parts, read_version, write_parts, write_version
 
 STATE_VERSION = "micro_batch"
 #: Parts of the state tables: weeks since 1970 for bars, so that a day's file touches few.
@@ -124,20 +125,32 @@ def ingest_news(
 ) -> DataFrame:
     """Merge news files landing under ``source`` into the news table at ``root`` by
     title. Rows without a title are set aside under ``root/set_aside``. ``parts`` must
-    stay the same for the life of the table."""
-    state = f"{root}/state"
+    stay the same for the life of the table.
+
+    Each row is stored once, under ``root/rows``. What a micro-batch merges is the state of
+    its titles: when a title was first seen, and the load position of the row that holds now.
+    """
+    state, stored = f"{root}/state", f"{root}/rows"
     title_part = f"pmod(xxhash64(title), {parts})"
-    values = [c for c in schemas.ARTICLE_COLUMNS if c != "title"]
+    position = ["load_date", "batch", "seq"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.where(F.col("title").isNull()).write.mode("overwrite").parquet(
             f"{root}/set_aside/{STATE_VERSION}={batch_id}"
         )
         keyed = batch.where(F.col("title").isNotNull())
-        merge_micro_batch(keyed, batch_id, state, ["title"], ["load_date", "batch", "seq"], values, title_part)
+        keyed.write.mode("overwrite").parquet(f"{stored}/{STATE_VERSION}={batch_id}", compression=COMPRESSION)
+        merge_micro_batch(keyed.select("title", *position), batch_id, state, ["title"], position, [], title_part)
 
     run_file_stream(spark, source, schemas.NEWS_FEED, f"{root}/checkpoint", handle, files_per_trigger)
-    return read_parts(spark, state, schemas.NEWS)
+    order = T.StructType([schemas.NEWS_FEED[c] for c in position])
+    titles = read_parts(spark, state, T.StructType([schemas.NEWS["title"], T.StructField("_order", order), schemas.NEWS["inserted_at"]]))
+    if titles.isEmpty():  # nothing has landed yet
+        return spark.createDataFrame([], schemas.NEWS)
+    rows = spark.read.schema(schemas.NEWS_FEED).parquet(stored).withColumn("_order", F.struct(*position))
+    values = [c for c in schemas.ARTICLE_COLUMNS if c != "title"]
+    once = rows.groupBy("title", "_order").agg(F.first(F.struct(*values)).alias("_row"))  # a feed may repeat rows
+    return once.join(titles, ["title", "_order"]).select("title", "_row.*", "inserted_at").select(*schemas.NEWS.fieldNames())
 
 
 # -- per-company news sentiment ------------------------------------------------------
