@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from marketlake import schemas
 from marketlake.functions.times import midnight
 from marketlake.operators import marts, merge, models
-from marketlake.sources.tables import COMPRESSION, previous_version, read_parts, read_version, write_parts, write_version
+from marketlake.sources.tables import COMPRESSION, materialize, previous_version, read_parts, read_version, write_parts, write_version
 
 STATE_VERSION = "micro_batch"
 #: Parts of the state tables: weeks since 1970 for bars, so that a day's file touches few.
@@ -154,8 +154,15 @@ def ingest_news(
 
 
 # -- per-company news sentiment ------------------------------------------------------
+#: What company sentiment needs of the landed news.
+SENTIMENT_ROWS = (
+    "title string, load_date date, batch int, seq long, article_id string, authors array<string>, "
+    "ticker_sentiment array<struct<ticker:string,relevance_score:string,ticker_sentiment_score:string,ticker_sentiment_label:string>>"
+)
+
+
 def _mentioned(rows: DataFrame) -> DataFrame:
-    return rows.select("title", F.explode(F.col("ticker_sentiment").getField("ticker")).alias("ticker"))
+    return rows.select("title", F.explode(F.array_distinct("ticker_sentiment.ticker")).alias("ticker"))
 
 
 def sentiment_of_touched(stored: DataFrame, batch: DataFrame, company: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -167,13 +174,12 @@ def sentiment_of_touched(stored: DataFrame, batch: DataFrame, company: DataFrame
     its tickers); those groups are recomputed from every stored row of every title
     that mentions one of them. Returns (touched tickers, their sentiment rows).
     """
-    titles = batch.where(F.col("title").isNotNull()).select("title").distinct()
-    touched = _mentioned(stored.join(titles, on="title", how="left_semi")).select("ticker").distinct()
+    titles = batch.select("title").distinct()
+    touched = materialize(_mentioned(stored).join(titles, on="title", how="left_semi").select("ticker").distinct(), "touched")
     affected = _mentioned(stored).join(touched, on="ticker", how="left_semi").select("title").distinct()
     rows = stored.join(affected, on="title", how="left_semi")
-    fact = marts.fact_news(models.dim_news(models.news_versions(rows)))
-    sentiment = marts.company_sentiment(fact, company).join(touched, on="ticker", how="left_semi")
-    return touched, sentiment
+    fact = marts.fact_news(models.current_articles(rows, models.MENTION_VALUES))
+    return touched, marts.company_sentiment(fact, company.join(touched, on="ticker", how="left_semi"))
 
 
 def stream_company_sentiment(
@@ -181,18 +187,20 @@ def stream_company_sentiment(
 ) -> DataFrame:
     """Keep per-company daily news sentiment current as news files land.
 
-    Every micro-batch is stored as ``root/rows/micro_batch=<n>``; the sentiment table
+    Of every micro-batch, article ids, authors and mentions are stored as
+    ``root/rows/micro_batch=<n>``, without the articles' texts; the sentiment table
     (versions under ``root/state``) keeps the groups of untouched tickers and
     replaces those of touched ones. The company dimension is held fixed.
     """
     rows_root = f"{root}/rows"
     state = f"{root}/state"
-    stored_schema = T.StructType(schemas.NEWS_FEED.fields + [T.StructField(STATE_VERSION, T.LongType())])
+    columns = T.StructType.fromDDL(SENTIMENT_ROWS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{rows_root}/{STATE_VERSION}={batch_id}")
-        stored = spark.read.schema(stored_schema).parquet(rows_root).where(F.col(STATE_VERSION) <= batch_id)
-        stored = stored.drop(STATE_VERSION)
+        path = f"{rows_root}/{STATE_VERSION}={batch_id}"
+        models.identified_rows(batch).select(*columns.names).write.mode("overwrite").parquet(path, compression=COMPRESSION)
+        stored = spark.read.schema(f"{SENTIMENT_ROWS}, {STATE_VERSION} long").parquet(rows_root).where(F.col(STATE_VERSION) <= batch_id)
+        stored, batch = stored.drop(STATE_VERSION), stored.where(F.col(STATE_VERSION) == batch_id)
         touched, fresh = sentiment_of_touched(stored, batch, company)
         before = previous_version(spark, state, STATE_VERSION, batch_id + 1)
         if before is not None:
@@ -203,6 +211,6 @@ def stream_company_sentiment(
     run_file_stream(spark, source, schemas.NEWS_FEED, f"{root}/checkpoint", handle, files_per_trigger)
     current = previous_version(spark, state, STATE_VERSION)
     if current is None:  # nothing has landed yet
-        nothing = spark.createDataFrame([], schemas.NEWS_FEED)
+        nothing = spark.createDataFrame([], columns)
         return sentiment_of_touched(nothing, nothing, company)[1]
     return read_version(spark, state, STATE_VERSION, current)
