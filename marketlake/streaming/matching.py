@@ -1,12 +1,12 @@
 """News matched with the price bar that closes within a day of it, while both land.
 
-Two streams of files are joined by ticker and time. Watermarks tell Spark how long an event
-may still find a partner; then its state is dropped, so the state stays as large as a few
-days of both feeds, however long the streams run. Rows that land too late for that are
-stored apart and counted.
+Two streams of files are joined by ticker and day. Watermarks over the days of landing tell
+Spark how long an event may still find a partner; then its state is dropped, so the state
+stays as large as a few days of both feeds, however long the streams run. Rows that land too
+late for that are stored apart and counted.
 
-Some articles are dated ahead of their landing. They would move the watermark past all that
-follow, so a join of their own, which waits longer, matches them.
+Some articles are dated ahead of their landing. They wait longer for their bars, so a join of
+their own matches them, and the others need not be kept as long.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from marketlake import schemas
 from marketlake.functions.labels import alignment
-from marketlake.functions.times import epoch_ms_to_ntz, parse_published
+from marketlake.functions.times import MS_PER_DAY, epoch_ms_to_ntz, midnight, parse_published
 from marketlake.operators.marts import daily_return
 from marketlake.operators.merge import nan_to_null
 
@@ -25,8 +25,6 @@ from marketlake.operators.merge import nan_to_null
 LATE_DAYS = 3
 #: Days that an article may be dated ahead of its landing.
 AHEAD_DAYS = 60
-#: Tasks over which the news of one ticker is spread; each of its few bars goes to all.
-SPREAD = 8
 
 
 def _instant(ntz: Column) -> Column:
@@ -34,21 +32,35 @@ def _instant(ntz: Column) -> Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), ntz))
 
 
+def _landing(rows: DataFrame) -> DataFrame:
+    """``rows`` with the time of their landing, ``landed``, as the stream's event time."""
+    return rows.withColumn("landed", _instant(midnight(F.col("load_date")))).withWatermark("landed", "1 day")
+
+
 def news_events(news: DataFrame) -> DataFrame:
-    """url, at, load_date and the mentions of each article with a valid time."""
-    return news.select("url", _instant(parse_published(F.col("time_published"))).alias("at"), "load_date", "ticker_sentiment").where("at IS NOT NULL")
+    """url, at, load_date, landed and the mentions of each article with a valid time."""
+    events = news.select("url", _instant(parse_published(F.col("time_published"))).alias("at"), "load_date", "ticker_sentiment")
+    return _landing(events.where("at IS NOT NULL"))
 
 
 def bar_events(bars: DataFrame) -> DataFrame:
-    """ticker, at, load_date and the return of each bar."""
+    """ticker, at, load_date, landed and the return of each bar."""
     price = [nan_to_null(F.col(c)) for c in "oc"]
-    return bars.where("T IS NOT NULL AND t_time IS NOT NULL").select(
+    return _landing(bars.where("T IS NOT NULL AND t_time IS NOT NULL").select(
         F.col("T").alias("ticker"), F.timestamp_millis("t_time").alias("at"), "load_date", daily_return(*price).alias("return_percentage")
-    )
+    ))
+
+
+def _day(time: str) -> Column:
+    """Number of the UTC day of an instant."""
+    return F.floor(F.unix_millis(time) / MS_PER_DAY)
 
 
 def _days_ahead() -> Column:
-    return F.date_diff(F.to_date(epoch_ms_to_ntz(F.unix_millis("at"))), "load_date")
+    """Days between landing and event. It reads ``landed``, not ``load_date``: Spark then filters
+    by it only after the watermark has seen the row, so a stream without rows of one
+    kind still moves on."""
+    return _day("at") - _day("landed")
 
 
 def is_late() -> Column:
@@ -59,21 +71,26 @@ def match_events(news: DataFrame, bars: DataFrame, ahead_days: int = 0) -> DataF
     """Every mention of a ticker with each of its bars from then on and within 24 hours.
 
     Works on two streams as on two tables of news_events() and bar_events(); late rows match
-    nothing. The result may repeat rows where a feed does. In streams no article may be dated
-    more than ``ahead_days`` after its load date: a file of day D then holds events from
-    D - LATE_DAYS on, and earlier files hold none after D + ``ahead_days``.
+    nothing. The result may repeat rows where a feed does. No bar may be dated after its load
+    date and no article more than ``ahead_days`` after its own. An article's bars then land at
+    most LATE_DAYS before it and ``ahead_days`` + LATE_DAYS + 1 after it.
+
+    A bar can only match articles of its own day and the day before. It is joined with these
+    two days alone, so a mention never meets the other bars of its ticker that are in the state.
     """
-    wait = f"{LATE_DAYS + 1} days", f"{LATE_DAYS + 1 + ahead_days} days"
     mentions = (
-        news.where(~is_late()).withWatermark("at", wait[1])
-        .select("url", F.col("at").alias("published_at"), F.explode("ticker_sentiment").alias("mention"), F.pmod(F.xxhash64("url"), F.lit(SPREAD)).alias("part"))
-        .select("url", "published_at", "part", F.col("mention.ticker").alias("ticker"), nan_to_null(F.col("mention.ticker_sentiment_score").try_cast("double")).alias("score"))
+        news.where(~is_late())
+        .select("landed", "url", F.col("at").alias("published_at"), _day("at").alias("day"), F.explode("ticker_sentiment").alias("mention"))
+        .select("landed", "url", "published_at", "day", F.col("mention.ticker").alias("ticker"), nan_to_null(F.col("mention.ticker_sentiment_score").try_cast("double")).alias("score"))
         .where("ticker IS NOT NULL")
     )
-    closes = bars.where(~is_late()).withWatermark("at", wait[0]).select(
-        F.col("ticker").alias("bar_ticker"), F.col("at").alias("bar_at"), "return_percentage", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("bar_part")
+    closes = bars.where(~is_late()).select(
+        F.col("landed").alias("bar_landed"), F.col("ticker").alias("bar_ticker"), F.col("at").alias("bar_at"), "return_percentage", F.explode(F.array(_day("at") - 1, _day("at"))).alias("bar_day")
+    )
+    within = F.expr(
+        "ticker = bar_ticker AND day = bar_day AND bar_at >= published_at AND bar_at < published_at + INTERVAL 24 HOURS"
+        f" AND bar_landed >= landed - INTERVAL {LATE_DAYS} DAYS AND bar_landed <= landed + INTERVAL {ahead_days + LATE_DAYS + 1} DAYS"
     )
-    within = F.expr("ticker = bar_ticker AND part = bar_part AND bar_at >= published_at AND bar_at < published_at + INTERVAL 24 HOURS")
     times = {c: epoch_ms_to_ntz(F.unix_millis(c)) for c in ("published_at", "bar_at")}
     return mentions.join(closes, within).select(
         "url", "ticker", *[t.alias(c) for c, t in times.items()], "score", "return_percentage",

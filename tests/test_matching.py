@@ -60,3 +60,19 @@ def test_matches_equal_a_search_and_survive_a_restart(spark, tmp_path):
     assert dict(map(tuple, lateness.collect())) == n_late and min(n_late.values()) > 0 and len(expected) > 20
     again, _ = stream_matches(spark, *sources)
     assert_same_rows(again.collect(), expected)
+
+
+def test_state_holds_a_few_days_when_no_article_is_dated_ahead(spark, tmp_path):
+    tickers, days = [f"T{k}" for k in range(10)], [FIRST + dt.timedelta(days=i) for i in range(12)]
+    news, bars = [], []
+    for day in days:
+        at = dt.datetime.combine(day, dt.time(21)) - dt.timedelta(days=1)
+        news.append({"load_date": day, "batch": 1, "seq": 0, "url": f"u{day}", "time_published": f"{at:%Y%m%dT%H%M%S}", "ticker_sentiment": [("T1", "1", "0.4", None)]})
+        bars += [{"load_date": day, "seq": k, "T": t, "t_time": round((at - dt.datetime(1970, 1, 1)).total_seconds() * 1000), "o": 1.0, "c": 2.0} for k, t in enumerate(tickers)]
+        land(spark, day, news, bars, tmp_path)
+    out = tmp_path / "out"
+    matches, _ = stream_matches(spark, str(tmp_path / "news" / "*"), str(tmp_path / "bars" / "*"), str(out), files_per_trigger=4)
+    assert matches.count() == len(days)
+    for join in ("timely", "ahead"):
+        kept = spark.read.format("statestore").option("joinSide", "right").load(str(out / "progress" / "matches" / join)).count()
+        assert 0 < kept <= 5 * 2 * len(tickers)  # five days of bars, each held for the two days that it can match
